@@ -1,0 +1,54 @@
+"""Versioned result tables for streaming jobs.
+
+A job that keeps a whole table current (a snapshot, a leaderboard) writes
+one complete version per micro-batch to ``<root>/v=<batch id>``.  The write
+is idempotent: a batch replayed after a failure rewrites the same version
+from the same inputs, so a restart never counts rows twice.  Readers take
+the newest committed version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def version_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/v={batch_id:020d}"
+
+
+def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(root, batch_id))
+
+
+def _committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if not name.startswith("v=") or not status.isDirectory():
+            continue
+        # Only versions whose write finished carry the success marker.
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append((int(name[2:]), status.getPath().toString()))
+    return sorted(found)
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Path of the newest committed version, optionally older than ``before``."""
+    versions = [
+        (b, p) for b, p in _committed_versions(spark, root) if before is None or b < before
+    ]
+    return versions[-1][1] if versions else None
+
+
+def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The newest committed version, or an empty frame of ``schema``."""
+    path = latest_version(spark, root)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
