@@ -40,7 +40,7 @@ def amenity_list(text: Column) -> Column:
     keeps only ``[a-zA-Z0-9 -]``, is lower-cased and trimmed.  Order and
     repeats are kept: ``{TV,tv}`` gives ``[tv, tv]`` and ``{}`` gives ``['']``.
     """
-    body = F.regexp_replace(text, ",+$", "")
+    body = F.regexp_replace(text, r",+\z", "")
     pieces = F.split(body, ",")
     cleaned = F.transform(
         pieces, lambda p: F.trim(F.lower(F.regexp_replace(p, NOT_KEPT, "")))

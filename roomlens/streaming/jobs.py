@@ -137,8 +137,12 @@ def stream_host_income(
     names = listings.groupBy("city", "host_id").agg(F.min("host_name").alias("host_name"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        named = batch.join(names, ["city", "host_id"], "left")
-        write_version(named.select("city", "host_id", "host_name", "income"), out, batch_id)
+        # NULL city is a group of its own, so the names join null-safely.
+        same = batch["city"].eqNullSafe(names["city"]) & (batch["host_id"] == names["host_id"])
+        named = batch.join(names, same, "left").select(
+            batch["city"], batch["host_id"], names["host_name"], batch["income"]
+        )
+        write_version(named, out, batch_id)
 
     writer = (
         income.writeStream.outputMode("complete")
