@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Characters a token or amenity keeps: ASCII letters, digits, space and hyphen.
 NOT_KEPT = r"[^a-zA-Z0-9 -]"
+# The same, keeping the commas that separate amenities.
+KEPT_WITH_COMMAS = r"[^a-zA-Z0-9 ,-]"
 
 
 def _empty_strings() -> Column:
@@ -22,14 +24,17 @@ def word_tokens(text: Column) -> Column:
     which are dropped before cleaning.  So ``'Cozy, sunny loft!'`` gives
     ``[cozy, '', sunny, loft]``, ``'wow !'`` gives ``[wow, '']``, ``' , '``
     gives ``[]`` and ``''`` gives ``['']``.  NULL stays NULL.
+
+    Cleaning never removes a space, so the whole text is cleaned and
+    lower-cased once and then split: the same pieces as cleaning each piece,
+    at one regex pass per text instead of one per token.
     """
     spaced = F.rtrim(F.translate(text, ",", " "))
-    pieces = F.split(spaced, " ")
-    cleaned = F.transform(pieces, lambda p: F.lower(F.regexp_replace(p, NOT_KEPT, "")))
+    cleaned = F.lower(F.regexp_replace(spaced, NOT_KEPT, ""))
     return (
         F.when(text.isNull(), F.lit(None).cast("array<string>"))
         .when((spaced == "") & (text != ""), _empty_strings())
-        .otherwise(cleaned)
+        .otherwise(F.split(cleaned, " ", -1))
     )
 
 
@@ -39,16 +44,15 @@ def amenity_list(text: Column) -> Column:
     The text is split at commas (trailing empty pieces dropped); each piece
     keeps only ``[a-zA-Z0-9 -]``, is lower-cased and trimmed.  Order and
     repeats are kept: ``{TV,tv}`` gives ``[tv, tv]`` and ``{}`` gives ``['']``.
+    Cleaning keeps the commas, so it runs once over the whole text.
     """
     body = F.regexp_replace(text, r",+\z", "")
-    pieces = F.split(body, ",")
-    cleaned = F.transform(
-        pieces, lambda p: F.trim(F.lower(F.regexp_replace(p, NOT_KEPT, "")))
-    )
+    cleaned = F.lower(F.regexp_replace(body, KEPT_WITH_COMMAS, ""))
+    pieces = F.transform(F.split(cleaned, ",", -1), lambda p: F.trim(p))
     return (
         F.when(text.isNull(), F.lit(None).cast("array<string>"))
         .when((body == "") & (text != ""), _empty_strings())
-        .otherwise(cleaned)
+        .otherwise(pieces)
     )
 
 
