@@ -48,21 +48,41 @@ def description_tokens(listings: DataFrame) -> DataFrame:
     return docs.select("id", "tokens", F.size("tokens").alias("n_tokens"))
 
 
+def _with_marker(tokens: Column) -> Column:
+    # One NULL "term" per text marks that the text exists, so texts without
+    # any token still count as documents, read from the same term counts.
+    return F.explode(F.concat(tokens, F.array(F.lit(None).cast("string"))))
+
+
 def document_term_counts(docs: DataFrame, key: str) -> DataFrame:
-    """``(key, vocab, term, n)`` for every distinct token of every document."""
+    """``(key, vocab, term, n)`` for every distinct token of every document.
+
+    Each document also gets one row with a NULL term, its marker.
+    """
     return (
-        docs.select(key, "vocab", F.explode("tokens").alias("term"))
+        docs.select(key, "vocab", _with_marker(F.col("tokens")).alias("term"))
         .groupBy(key, "vocab", "term")
         .agg(F.count("*").alias("n"))
     )
 
 
+def _scored_terms(counts: DataFrame) -> DataFrame:
+    return counts.filter(F.col("term").isNotNull() & (F.col("term") != ""))
+
+
+def _marker_count(counts: DataFrame) -> Column:
+    return counts.filter(F.col("term").isNull()).select(F.count("*")).scalar()
+
+
+def _frequency(scored_terms: DataFrame) -> DataFrame:
+    return scored_terms.groupBy("term").agg(F.count("*").alias("df"))
+
+
 def document_frequency(docs: DataFrame) -> DataFrame:
     """``(term, df)``: documents containing each non-empty term.
 
-    Tokens are de-duplicated inside each document first, so this needs no
-    shuffle of per-document term pairs: each task sends one partial count
-    per distinct term.
+    Tokens are de-duplicated inside each document first, so each task sends
+    one partial count per distinct term.
     """
     return (
         docs.select(F.explode(F.array_distinct("tokens")).alias("term"))
@@ -80,7 +100,7 @@ def corpus_size(docs: DataFrame) -> Column:
 def listing_term_frequency(listings: DataFrame) -> DataFrame:
     """``(id, term, n, vocab, tf)`` for every non-empty term of every description."""
     docs = document_tokens(listings, "id")
-    counts = document_term_counts(docs, "id").filter(F.col("term") != "")
+    counts = _scored_terms(document_term_counts(docs, "id"))
     return counts.select(
         "id",
         "term",
@@ -126,15 +146,26 @@ def frequent_terms(listings: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def listing_scores(listings: DataFrame) -> DataFrame:
-    """``(id, term, score, n, vocab, df)`` of every term of every description."""
+    """``(id, term, score, n, vocab, df)`` of every term of every description.
+
+    Two branches read the descriptions: the per-document term counts, whose
+    shuffle carries one row per distinct term of a document, and the
+    document frequencies, which de-duplicate tokens inside each document and
+    shuffle only one partial count per term and task.  The document count is
+    a scalar subquery over the non-NULL descriptions.
+    """
     docs = document_tokens(listings, "id")
-    n_docs = corpus_size(docs)
-    counts = document_term_counts(docs, "id").filter(F.col("term") != "")
+    counts = (
+        docs.select("id", "vocab", F.explode("tokens").alias("term"))
+        .filter(F.col("term") != "")
+        .groupBy("id", "vocab", "term")
+        .agg(F.count("*").alias("n"))
+    )
     scored = counts.join(document_frequency(docs), "term")
     return scored.select(
         "id",
         "term",
-        _score(F.col("n"), n_docs, F.col("vocab"), F.col("df")).alias("score"),
+        _score(F.col("n"), corpus_size(docs), F.col("vocab"), F.col("df")).alias("score"),
         "n",
         "vocab",
         "df",
@@ -157,17 +188,21 @@ def listing_keywords_float32(listings: DataFrame, k: int = TOP_TERMS) -> DataFra
     the exact 32-bit result for these operations.
     """
     docs = document_tokens(listings, "id")
-    n_docs = corpus_size(docs)
     counts = (
-        docs.select("id", "vocab", F.posexplode("tokens").alias("pos", "term"))
+        docs.select(
+            "id",
+            "vocab",
+            F.posexplode(F.concat("tokens", F.array(F.lit(None).cast("string")))).alias("pos", "term"),
+        )
         .groupBy("id", "vocab", "term")
         .agg(F.count("*").alias("n"), F.min("pos").alias("first_pos"))
-        .filter(F.col("term") != "")
     )
+    terms = _scored_terms(counts)
+    n_docs = _marker_count(counts)
     tf = (F.col("n").cast("float").cast("double") / F.col("vocab").cast("float").cast("double")).cast("float")
     idf = (n_docs.cast("float").cast("double") / F.col("df").cast("float").cast("double")).cast("float")
     score = (tf.cast("double") * idf.cast("double")).cast("float").cast("double")
-    scored = counts.join(document_frequency(docs), "term").select(
+    scored = terms.join(_frequency(terms), "term").select(
         "id", "term", "first_pos", score.alias("score")
     )
     ranked = top_k(scored, ["id"], [F.desc("score"), F.desc("first_pos")], k)
@@ -178,23 +213,20 @@ def listing_keywords_float32(listings: DataFrame, k: int = TOP_TERMS) -> DataFra
 # Bags: several texts pooled under one key (neighbourhood, city, listing).
 
 
-def bag_term_counts(docs: DataFrame, key: str) -> DataFrame:
+def bag_term_counts(docs: DataFrame, key: str, marked: bool = False) -> DataFrame:
     """``(key, term, n)``: every distinct token of each bag, the empty one too.
 
     ``docs`` holds ``(key, tokens)`` rows; a text listed twice under a key
-    counts twice.
+    counts twice.  With ``marked`` each bag also gets one NULL-term row.
     """
+    terms = _with_marker(F.col("tokens")) if marked else F.explode("tokens")
     return (
-        docs.select(key, F.explode("tokens").alias("term"))
+        docs.select(key, terms.alias("term"))
         .groupBy(key, "term")
         .agg(F.count("*").alias("n"))
     )
 
 
-def _bag_vocab(counts: DataFrame, key: str) -> DataFrame:
-    return counts.groupBy(key).agg(F.count("*").alias("vocab"))
-
-
 def bag_keywords(
     docs: DataFrame,
     key: str,
@@ -207,15 +239,17 @@ def bag_keywords(
     By default each bag is one document: ``n_docs`` is the number of keys
     with a text and ``df`` the number of bags holding the term.  Pass
     ``dfreq`` (``term, df``) and ``n_docs`` to score the bags against
-    another corpus, such as single listings.
+    another corpus, such as single listings.  The bags are tokenised once;
+    vocabularies, frequencies and the bag count all come from their counts.
     """
-    counts = bag_term_counts(docs, key)
-    vocab = _bag_vocab(counts, key)
-    scored_terms = counts.filter(F.col("term") != "")
+    counts = bag_term_counts(docs, key, marked=True)
+    tokens = counts.filter(F.col("term").isNotNull())
+    vocab = tokens.groupBy(key).agg(F.count("*").alias("vocab"))
+    scored_terms = _scored_terms(counts)
     if dfreq is None:
-        dfreq = scored_terms.groupBy("term").agg(F.count("*").alias("df"))
+        dfreq = _frequency(scored_terms)
     if n_docs is None:
-        n_docs = docs.select(F.count_distinct(key)).scalar()
+        n_docs = _marker_count(counts)
     scored = scored_terms.join(vocab, key).join(dfreq, "term").select(
         key, "term", _score(F.col("n"), n_docs, F.col("vocab"), F.col("df")).alias("score")
     )
@@ -272,6 +306,7 @@ def corpus_keywords(
     counts = pooled.select(F.explode("tokens").alias("term")).groupBy("term").agg(
         F.count("*").alias("n")
     )
+    # The bag is one group, so its vocabulary is a one-row aggregate.
     vocab = counts.select(F.count("*")).scalar()
     n_docs = mapping.filter(F.col("neighbourhood").isNotNull()).select(F.count("*")).scalar()
     scored = (
