@@ -1,0 +1,20 @@
+"""Spreading small inputs before CPU-heavy work.
+
+A table stored as one small file (or one Parquet row group) is read by one
+task, and every narrow step after the scan - tokenising text, testing points
+against polygons - then runs in that single task.  ``spread`` spreads such an
+input over the cluster's parallelism with a round-robin shuffle.  An input
+that already has enough partitions, as any large table has, is returned
+unchanged, so at scale this adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from roomlens.functions import word_tokens
 from roomlens.operators.ranking import top_k
+from roomlens.operators.spread import spread
 
 TOP_TERMS = 100
 
@@ -34,11 +35,9 @@ def _score(n: Column, n_docs: Column, vocab: Column, df: Column) -> Column:
 
 def document_tokens(df: DataFrame, key: str, text: str = "description") -> DataFrame:
     """``(key, tokens, vocab)`` for rows with a non-NULL text."""
-    tokens = word_tokens(F.col(text))
-    return (
-        df.filter(F.col(text).isNotNull())
-        .select(key, tokens.alias("tokens"))
-        .withColumn("vocab", F.size(F.array_distinct("tokens")).cast("bigint"))
+    texts = spread(df.filter(F.col(text).isNotNull()).select(key, text))
+    return texts.select(key, word_tokens(F.col(text)).alias("tokens")).withColumn(
+        "vocab", F.size(F.array_distinct("tokens")).cast("bigint")
     )
 
 
@@ -48,10 +47,17 @@ def description_tokens(listings: DataFrame) -> DataFrame:
     return docs.select("id", "tokens", F.size("tokens").alias("n_tokens"))
 
 
+def _explode(tokens: Column) -> Column:
+    # An outer explode: for an inner one Catalyst infers a non-empty-array
+    # filter and pushes it below the projection, which runs the tokenizer a
+    # second time.  Empty arrays give a NULL term, dropped by the callers.
+    return F.explode_outer(tokens)
+
+
 def _with_marker(tokens: Column) -> Column:
     # One NULL "term" per text marks that the text exists, so texts without
     # any token still count as documents, read from the same term counts.
-    return F.explode(F.concat(tokens, F.array(F.lit(None).cast("string"))))
+    return _explode(F.concat(tokens, F.array(F.lit(None).cast("string"))))
 
 
 def document_term_counts(docs: DataFrame, key: str) -> DataFrame:
@@ -85,7 +91,7 @@ def document_frequency(docs: DataFrame) -> DataFrame:
     one partial count per distinct term.
     """
     return (
-        docs.select(F.explode(F.array_distinct("tokens")).alias("term"))
+        docs.select(_explode(F.array_distinct("tokens")).alias("term"))
         .filter(F.col("term") != "")
         .groupBy("term")
         .agg(F.count("*").alias("df"))
@@ -156,7 +162,7 @@ def listing_scores(listings: DataFrame) -> DataFrame:
     """
     docs = document_tokens(listings, "id")
     counts = (
-        docs.select("id", "vocab", F.explode("tokens").alias("term"))
+        docs.select("id", "vocab", _explode(F.col("tokens")).alias("term"))
         .filter(F.col("term") != "")
         .groupBy("id", "vocab", "term")
         .agg(F.count("*").alias("n"))
@@ -192,7 +198,9 @@ def listing_keywords_float32(listings: DataFrame, k: int = TOP_TERMS) -> DataFra
         docs.select(
             "id",
             "vocab",
-            F.posexplode(F.concat("tokens", F.array(F.lit(None).cast("string")))).alias("pos", "term"),
+            F.posexplode_outer(F.concat("tokens", F.array(F.lit(None).cast("string")))).alias(
+                "pos", "term"
+            ),
         )
         .groupBy("id", "vocab", "term")
         .agg(F.count("*").alias("n"), F.min("pos").alias("first_pos"))
@@ -219,12 +227,13 @@ def bag_term_counts(docs: DataFrame, key: str, marked: bool = False) -> DataFram
     ``docs`` holds ``(key, tokens)`` rows; a text listed twice under a key
     counts twice.  With ``marked`` each bag also gets one NULL-term row.
     """
-    terms = _with_marker(F.col("tokens")) if marked else F.explode("tokens")
-    return (
-        docs.select(key, terms.alias("term"))
-        .groupBy(key, "term")
-        .agg(F.count("*").alias("n"))
-    )
+    if marked:
+        rows = docs.select(key, _with_marker(F.col("tokens")).alias("term"))
+    else:
+        rows = docs.select(key, _explode(F.col("tokens")).alias("term")).filter(
+            F.col("term").isNotNull()
+        )
+    return rows.groupBy(key, "term").agg(F.count("*").alias("n"))
 
 
 def bag_keywords(
@@ -303,8 +312,11 @@ def corpus_keywords(
     """
     docs = document_tokens(listings, "id")
     pooled = mapped_tokens(listings, mapping).select("tokens")
-    counts = pooled.select(F.explode("tokens").alias("term")).groupBy("term").agg(
-        F.count("*").alias("n")
+    counts = (
+        pooled.select(_explode(F.col("tokens")).alias("term"))
+        .filter(F.col("term").isNotNull())
+        .groupBy("term")
+        .agg(F.count("*").alias("n"))
     )
     # The bag is one group, so its vocabulary is a one-row aggregate.
     vocab = counts.select(F.count("*")).scalar()
