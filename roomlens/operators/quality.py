@@ -52,12 +52,20 @@ def duplicate_descriptions(listings: DataFrame) -> DataFrame:
     """Description texts held by two or more listings, with their ids ascending.
 
     Texts compare byte for byte; NULL and empty descriptions are left out.
+    A first hash aggregation counts each text; id lists are then built only
+    for the texts that repeat, so the mostly unique texts never carry a list.
     """
     texts = listings.filter(
         F.col("description").isNotNull() & (F.col("description") != "")
+    ).select("id", "description", F.xxhash64("description").alias("_h"))
+    shared = (
+        texts.groupBy("_h", "description")
+        .agg(F.count("*").alias("n_listings"))
+        .filter(F.col("n_listings") >= 2)
     )
     return (
-        texts.groupBy("description")
+        texts.join(shared, ["_h", "description"], "left_semi")
+        .groupBy("_h", "description")
         .agg(F.count("*").alias("n_listings"), F.sort_array(F.collect_list("id")).alias("ids"))
-        .filter(F.col("n_listings") >= 2)
+        .select("description", "n_listings", "ids")
     )
