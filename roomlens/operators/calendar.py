@@ -63,3 +63,31 @@ def top_hosts_by_snapshot_income(
     income = host_income(current, listings)
     ranked = top_k(income, ["city"], [F.desc("income"), F.asc("host_id")], k)
     return ranked.select("city", "rank", "host_id", "host_name", "income")
+
+
+def monthly_occupancy(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per city and month: current listing days, booked days and booked share.
+
+    Each listing day counts once, from its latest scrape; days without a
+    flag and listings absent from the listings table are left out.  The
+    current rows are counted per listing and month before they meet the
+    listings table.
+    """
+    current = current_calendar(calendar).filter(F.col("available").isin("t", "f"))
+    per_listing = current.groupBy(
+        "listing_id", F.trunc("date", "month").alias("month")
+    ).agg(
+        F.count("*").alias("days"),
+        F.count_if(F.col("available") == "t").alias("booked_days"),
+    )
+    cities = listings.select(F.col("id").alias("listing_id"), "city")
+    return (
+        per_listing.join(cities, "listing_id")
+        .groupBy("city", "month")
+        .agg(
+            F.count("*").alias("n_listings"),
+            F.sum("days").alias("days"),
+            F.sum("booked_days").alias("booked_days"),
+        )
+        .withColumn("booked_share", F.col("booked_days").cast("double") / F.col("days"))
+    )

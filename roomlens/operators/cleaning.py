@@ -64,3 +64,21 @@ def typed_calendar(calendar: DataFrame, listings: DataFrame) -> DataFrame:
         whole_dollars(F.col("price")).alias("day_price"),
         issue.alias("issue"),
     )
+
+
+def drop_missing(df: DataFrame, cols) -> DataFrame:
+    """Rows whose ``cols`` are all present (no description, no neighbourhood...)."""
+    condition = F.lit(True)
+    for c in cols:
+        condition = condition & F.col(c).isNotNull()
+    return df.filter(condition)
+
+
+def lookup_listings(listings: DataFrame, ids: DataFrame, cols, id_col: str = "id") -> DataFrame:
+    """Chosen columns of the listings whose id appears in the ``ids`` table.
+
+    Ids come as a table rather than a driver-side list, so one lookup serves
+    any number of them.
+    """
+    wanted = ids.select(F.col(id_col).alias("id")).distinct()
+    return listings.join(wanted, "id", "left_semi").select(*cols)

@@ -113,6 +113,15 @@ def current_calendar_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_calendar(table(spark, tables_dir, "calendar"))
 
 
+def monthly_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and month: listings, current days, booked days and booked share."""
+    from roomlens.operators.calendar import monthly_occupancy as occupancy
+
+    return occupancy(
+        table(spark, tables_dir, "calendar"), table(spark, tables_dir, "listings")
+    ).select("city", "month", "n_listings", "days", "booked_days", "booked_share")
+
+
 def booked_calendar_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Booked calendar rows with their listing's host, city and price."""
     return hosts.booked_calendar_days(

@@ -337,3 +337,14 @@ def test_batch_of_requests_equals_single_requests(spark, sf001):
         one = requests.filter(F.col("request_id") == rid)
         alone += list(map(tuple, recommend.alternative_listings(one, listings, calendar).collect()))
     assert together == sorted(alone, key=repr)
+
+
+def test_drop_missing_and_lookup(spark):
+    from roomlens.operators.cleaning import drop_missing, lookup_listings
+
+    df = spark.createDataFrame(
+        [(1, "a", "x"), (2, None, "y"), (3, "c", None)], "id bigint, description string, neighbourhood string"
+    )
+    assert [r.id for r in drop_missing(df, ["description", "neighbourhood"]).collect()] == [1]
+    ids = spark.createDataFrame([(3,), (3,), (9,)], "id bigint")
+    assert [tuple(r) for r in lookup_listings(df, ids, ["id", "description"]).collect()] == [(3, "c")]
