@@ -191,6 +191,7 @@ def answer_requests(
     checkpoint: str,
     *,
     calendar_path: str | None = None,
+    calendar_schema=None,
     available_now: bool = True,
 ):
     """Append each request's ranked alternatives once.
@@ -205,7 +206,7 @@ def answer_requests(
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         if calendar_path is not None:
-            arrived = spark.read.parquet(calendar_path)
+            arrived = _arrived_rows(spark, calendar_path, calendar_schema)
             days = arrived.join(batch.select("date").distinct(), "date", "left_semi")
             current = fold_snapshot(
                 days.select("listing_id", "date", "available", "price", "scraped_at")
@@ -221,6 +222,17 @@ def answer_requests(
     return writer.start()
 
 
+def _arrived_rows(spark: SparkSession, path: str, schema) -> DataFrame:
+    # The calendar stream's sink lists only committed files; before its
+    # first commit nothing has arrived.
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_answers(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).drop("batch")
 
@@ -278,8 +290,11 @@ def requests_stream_alternatives(spark: SparkSession, tables_dir: str) -> DataFr
 def live_alternatives_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests answered against a calendar that is itself streaming in.
 
-    The calendar stream appends to a table; each request batch reads the
-    rows that have arrived when it is answered.
+    One query appends arriving calendar rows to a table; the other answers
+    each micro-batch of requests against the rows committed to that table
+    when the batch runs, judged by their latest scrape per day.  In a live
+    deployment both run side by side; here the stored calendar streams in
+    first and the stored requests arrive after it.
     """
     run = new_run_dir(spark, "live_alternatives_stream")
     calendar = stream_table(spark, table_path(tables_dir, "calendar"))
@@ -293,14 +308,14 @@ def live_alternatives_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run(calendar_query)
     requests = stream_table(spark, table_path(tables_dir, "alternative_requests"))
     listings = typed_listings(read_table(spark, tables_dir, "listings"))
-    _run(
-        answer_requests(
-            requests,
-            listings,
-            None,
-            f"{run}/answers",
-            f"{run}/checkpoint",
-            calendar_path=arrived,
-        )
+    request_query = answer_requests(
+        requests,
+        listings,
+        None,
+        f"{run}/answers",
+        f"{run}/checkpoint",
+        calendar_path=arrived,
+        calendar_schema=calendar.schema,
     )
+    _run(request_query)
     return read_answers(spark, f"{run}/answers")
