@@ -7,6 +7,7 @@ put them under the cluster's shared checkpoint folder, read from the session's
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,11 @@ def shared_dir(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # Local mode runs on one machine, so a local folder is shared by all
+        # of its executor threads.
+        folder = tempfile.mkdtemp(prefix="roomlens-")
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder that all executors share"
