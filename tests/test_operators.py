@@ -348,3 +348,29 @@ def test_drop_missing_and_lookup(spark):
     assert [r.id for r in drop_missing(df, ["description", "neighbourhood"]).collect()] == [1]
     ids = spark.createDataFrame([(3,), (3,), (9,)], "id bigint")
     assert [tuple(r) for r in lookup_listings(df, ids, ["id", "description"]).collect()] == [(3, "c")]
+
+
+def test_polygon_join_mixes_grid_levels(spark):
+    # A polygon tens of degrees across sits on a coarse grid level, small ones
+    # on the finest; the join must still equal brute force.
+    big = [[-120.0, 10.0], [-60.0, 10.0], [-60.0, 50.0], [-90.0, 30.0], [-120.0, 50.0], [-120.0, 10.0]]
+    small = [[-74.0, 40.7], [-73.97, 40.7], [-73.97, 40.73], [-74.0, 40.73], [-74.0, 40.7]]
+    sdf = spark.createDataFrame(
+        [("Feature", ("big", None), ("Polygon", str([big]))), ("Feature", ("small", None), ("Polygon", str([small])))],
+        "type string, properties struct<neighbourhood:string,neighbourhood_group:string>, "
+        "geometry struct<type:string,coordinates:string>",
+    )
+    rnd = random.Random(8)
+    pts = [(i, rnd.uniform(5, 55), rnd.uniform(-125, -55)) for i in range(300)]
+    pts += [(1000 + i, 40.7 + rnd.uniform(0, 0.03), -74.0 + rnd.uniform(0, 0.03)) for i in range(50)]
+    pdf = spark.createDataFrame(pts, "id bigint, latitude double, longitude double")
+    polys = geo.flatten_polygons(sdf)
+    got = {tuple(r) for r in geo.assign_neighbourhoods(pdf, polys).collect()}
+    brute = (
+        pdf.crossJoin(polys)
+        .filter(geo.polygon_contains(F.col("rings"), F.col("latitude"), F.col("longitude")))
+        .select("id", "neighbourhood")
+        .distinct()
+    )
+    assert got == {tuple(r) for r in brute.collect()}
+    assert {n for _, n in got} == {"big", "small"}
