@@ -11,9 +11,9 @@ to completion with ``availableNow`` and return the result table.
 * ``stream_host_income`` and ``stream_guest_leaderboard`` keep an aggregate
   in the streaming state store and write a complete, idempotent version of
   the result per micro-batch.
-* ``upsert_calendar_snapshot`` folds each micro-batch into the previous
-  snapshot version; the fold is associative, so batches may arrive in any
-  order and split in any way.
+* ``upsert_calendar_snapshot`` folds each micro-batch into the newest copies
+  of the snapshot buckets it touches; the fold is associative, so batches may
+  arrive in any order and split in any way.
 * ``answer_requests`` answers each micro-batch of requests once against the
   listings and calendar tables.
 """
@@ -33,8 +33,10 @@ from roomlens.operators.ranking import top_k
 from roomlens.sources.tables import read_table, table_path
 from roomlens.streaming.sources import stream_table
 from roomlens.streaming.versions import (
-    latest_version,
+    latest_bucket_paths,
+    read_bucketed_latest,
     read_latest,
+    write_bucketed_version,
     write_version,
 )
 
@@ -42,6 +44,9 @@ SNAPSHOT_SCHEMA = (
     "listing_id bigint, date date, available string, price string, "
     "scraped_at timestamp, n_rows bigint"
 )
+# Hash buckets of the calendar snapshot; a micro-batch rewrites only the
+# buckets it touches.
+SNAPSHOT_BUCKETS = 64
 INCOME_SCHEMA = "city string, host_id bigint, host_name string, income bigint"
 LEADERBOARD_SCHEMA = (
     "city string, rank int, reviewer_id bigint, reviewer_name string, nights bigint"
@@ -155,23 +160,36 @@ def stream_host_income(
 
 
 def upsert_calendar_snapshot(
-    calendar: DataFrame, out: str, checkpoint: str, available_now: bool = True
+    calendar: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    buckets: int = SNAPSHOT_BUCKETS,
 ):
     """Merge each micro-batch of calendar rows into the current snapshot.
 
-    Version ``b`` is the fold of the newest version before ``b`` with batch
-    ``b``; the stream's checkpoint records which batches are done.
+    The snapshot is split into ``buckets`` by a hash of the listing id.  A
+    micro-batch folds its rows with the newest copies of only the buckets it
+    touches and writes those as version ``batch id``; untouched buckets are
+    not rewritten.  A replayed batch reads the same older copies and writes
+    the same version, and the stream's checkpoint records which batches are
+    done, so a restart counts no row twice.
     """
     spark = calendar.sparkSession
+    bucket = F.pmod(F.xxhash64("listing_id"), F.lit(buckets)).cast("int")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("listing_id", "date", "available", "price", "scraped_at").withColumn(
             "n_rows", F.lit(1).cast("bigint")
         )
-        base_path = latest_version(spark, out, before=batch_id)
-        if base_path is not None:
-            rows = rows.unionByName(spark.read.parquet(base_path).select(*SNAPSHOT_COLUMNS))
-        write_version(fold_snapshot(rows), out, batch_id)
+        # The touched buckets: at most ``buckets`` small integers.
+        touched = {r[0] for r in rows.select(bucket).distinct().collect()}
+        old = latest_bucket_paths(spark, out, touched, before=batch_id)
+        if old:
+            rows = rows.unionByName(
+                spark.read.schema(SNAPSHOT_SCHEMA).parquet(*old).select(*SNAPSHOT_COLUMNS)
+            )
+        write_bucketed_version(fold_snapshot(rows).withColumn("bucket", bucket), out, batch_id)
 
     writer = calendar.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     if available_now:
@@ -274,7 +292,7 @@ def calendar_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "calendar_snapshot_upsert")
     calendar = stream_table(spark, table_path(tables_dir, "calendar"))
     _run(upsert_calendar_snapshot(calendar, f"{run}/snapshot", f"{run}/checkpoint"))
-    return read_latest(spark, f"{run}/snapshot", SNAPSHOT_SCHEMA)
+    return read_bucketed_latest(spark, f"{run}/snapshot", SNAPSHOT_SCHEMA)
 
 
 def requests_stream_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:

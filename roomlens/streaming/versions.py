@@ -52,3 +52,50 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Bucketed versions: a batch rewrites only the buckets it touches.
+#
+# Layout: ``<root>/v=<batch id>/bucket=<k>/``.  A version folder holds only
+# the buckets its batch touched; the current table is, for every bucket, the
+# bucket of the newest committed version that has it.
+
+
+def _bucket_versions(spark: SparkSession, root: str, before: int | None) -> dict[int, str]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    newest: dict[int, str] = {}
+    for batch_id, path in _committed_versions(spark, root):
+        if before is not None and batch_id >= before:
+            continue
+        version = jvm.org.apache.hadoop.fs.Path(path)
+        fs = version.getFileSystem(conf)
+        for status in fs.listStatus(version):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("bucket="):
+                newest[int(name[len("bucket="):])] = status.getPath().toString()
+    return newest
+
+
+def latest_bucket_paths(
+    spark: SparkSession, root: str, buckets=None, before: int | None = None
+) -> list[str]:
+    """Folders of the newest committed copy of each bucket (of ``buckets`` if given)."""
+    newest = _bucket_versions(spark, root, before)
+    return [p for b, p in sorted(newest.items()) if buckets is None or b in buckets]
+
+
+def write_bucketed_version(df: DataFrame, root: str, batch_id: int, bucket_col: str = "bucket") -> None:
+    """Write the touched buckets of one batch as version ``batch_id``."""
+    df.repartition(bucket_col).write.mode("overwrite").partitionBy(bucket_col).parquet(
+        version_path(root, batch_id)
+    )
+
+
+def read_bucketed_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The current table: every bucket from its newest committed version."""
+    paths = latest_bucket_paths(spark, root)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

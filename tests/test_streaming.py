@@ -10,7 +10,7 @@ from roomlens.operators.guests import review_facts, top_guests_by_nights
 from roomlens.operators.hosts import host_income
 from roomlens.sources.tables import read_table
 from roomlens.streaming import jobs
-from roomlens.streaming.versions import read_latest
+from roomlens.streaming.versions import read_bucketed_latest, read_latest
 
 
 def _split_into_files(spark, df, folder, n=4):
@@ -53,7 +53,7 @@ def test_snapshot_upsert_in_batches_equals_batch_fold(spark, sf001, scratch):
     q.stop()
     q = jobs.upsert_calendar_snapshot(_stream(spark, source, calendar.schema), out, ck)
     q.awaitTermination()
-    got = read_latest(spark, out, jobs.SNAPSHOT_SCHEMA)
+    got = read_bucketed_latest(spark, out, jobs.SNAPSHOT_SCHEMA)
     assert _rows(got) == _rows(current_calendar(calendar))
 
 
@@ -95,3 +95,23 @@ def test_requests_answered_once_across_restarts(spark, sf001, scratch):
     q.awaitTermination()
     got = jobs.read_answers(spark, out)
     assert _rows(got) == _rows(alternative_listings(requests, listings, calendar))
+
+
+def test_snapshot_batch_rewrites_only_touched_buckets(spark, sf001, scratch):
+    from roomlens.streaming.versions import version_path
+
+    calendar = read_table(spark, sf001, "calendar")
+    first = os.path.join(scratch, "in")
+    calendar.write.parquet(first)
+    out, ck = os.path.join(scratch, "snap"), os.path.join(scratch, "ck")
+    jobs.upsert_calendar_snapshot(_stream(spark, first, calendar.schema), out, ck, buckets=16).awaitTermination()
+    # A later file with rows of one listing only.
+    one = calendar.filter(F.col("listing_id") == calendar.select(F.min("listing_id")).first()[0])
+    one.write.mode("append").parquet(first)
+    jobs.upsert_calendar_snapshot(_stream(spark, first, calendar.schema), out, ck, buckets=16).awaitTermination()
+    second = version_path(out, 1)
+    assert [d for d in os.listdir(second) if d.startswith("bucket=")] and len(
+        [d for d in os.listdir(second) if d.startswith("bucket=")]
+    ) == 1
+    got = read_bucketed_latest(spark, out, jobs.SNAPSHOT_SCHEMA)
+    assert _rows(got) == _rows(current_calendar(calendar.unionByName(one)))
