@@ -20,9 +20,9 @@ def listings_load_clean(
 ) -> DataFrame:
     """Typed listings table, with unparseable prices also in a quarantine table.
 
-    Columns are picked by name, so the raw table may have any others.  The
-    count of unparseable prices is logged and returned in the frame's
-    quarantine table.
+    Columns are picked by name, so the raw table may have any others.  A
+    one-row ``report`` table counts the rows and the unparseable prices; the
+    count is also logged.
     """
     typed = typed_listings(table(spark, tables_dir, "listings"))
     out = out_dir or new_run_dir(spark, "listings_load_clean")
@@ -31,7 +31,11 @@ def listings_load_clean(
     raw = table(spark, tables_dir, "listings")
     bad_ids = stored.filter(~F.col("price_ok")).select("id")
     write_table(raw.join(bad_ids, "id", "left_semi"), f"{out}/quarantine")
-    n_bad = spark.read.parquet(f"{out}/quarantine").count()
+    report = stored.agg(
+        F.count("*").alias("n_rows"), F.count_if(~F.col("price_ok")).alias("n_unparseable_prices")
+    )
+    write_table(report, f"{out}/report")
+    n_bad = spark.read.parquet(f"{out}/report").first()["n_unparseable_prices"]
     log.info("listings with unparseable price: %d", n_bad)
     return stored
 

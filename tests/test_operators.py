@@ -1,6 +1,7 @@
 """Operators on hand-made rows, and pruned joins against brute force."""
 
 import math
+import os
 import random
 
 import pytest
@@ -374,3 +375,49 @@ def test_polygon_join_mixes_grid_levels(spark):
     )
     assert got == {tuple(r) for r in brute.collect()}
     assert {n for _, n in got} == {"big", "small"}
+
+
+def test_validate_shapes_problems(spark):
+    square = [[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]
+    # Made-up shapes, one per problem, plus two usable ones.
+    rows = [
+        ("ok", ("Polygon", str([square]))),
+        ("multi", ("MultiPolygon", str([[square], [square, square]]))),
+        ("none", None),
+        ("point", ("Point", "[0, 0]")),
+        ("broken", ("Polygon", "[[[0, 0], [1, 0]")),
+        ("three", ("Polygon", str([[[0, 0, 5], [1, 0, 5], [1, 1, 5], [0, 0, 5]]]))),
+        ("text", ("Polygon", '[[["a", 0], [1, 0], [1, 1], ["a", 0]]]')),
+        ("deep", ("Polygon", str([[square]]))),
+        ("open", ("Polygon", str([[[0, 0], [1, 0], [1, 1], [0, 1]]]))),
+        ("short", ("Polygon", str([[[0, 0], [1, 0], [0, 0]]]))),
+    ]
+    sdf = spark.createDataFrame(
+        [("Feature", (n, None), g) for n, g in rows],
+        "type string, properties struct<neighbourhood:string,neighbourhood_group:string>, "
+        "geometry struct<type:string,coordinates:string>",
+    )
+    got = {r.neighbourhood: (r.problem, r.n_polygons, r.n_rings, r.n_positions) for r in geo.validate_shapes(sdf).collect()}
+    assert got == {
+        "ok": (None, 1, 1, 5),
+        "multi": (None, 2, 3, 15),
+        "none": ("no_geometry", None, None, None),
+        "point": ("bad_type", None, None, None),
+        "broken": ("bad_coordinates", None, None, None),
+        "three": ("bad_coordinates", None, None, None),
+        "text": ("bad_coordinates", None, None, None),
+        "deep": ("bad_coordinates", None, None, None),
+        "open": ("open_ring", 1, 1, 4),
+        "short": ("short_ring", 1, 1, 3),
+    }
+
+
+def test_listings_load_writes_quarantine_and_report(spark, sf001, scratch):
+    from roomlens.plans.loading import listings_load_clean
+
+    out = os.path.join(scratch, "load")
+    stored = listings_load_clean(spark, sf001, out_dir=out)
+    bad = stored.filter(~F.col("price_ok")).count()
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == bad
+    report = spark.read.parquet(os.path.join(out, "report")).first()
+    assert (report.n_rows, report.n_unparseable_prices) == (stored.count(), bad)
