@@ -421,3 +421,14 @@ def test_listings_load_writes_quarantine_and_report(spark, sf001, scratch):
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == bad
     report = spark.read.parquet(os.path.join(out, "report")).first()
     assert (report.n_rows, report.n_unparseable_prices) == (stored.count(), bad)
+
+
+def test_spread_keeps_large_and_streaming_inputs(spark, sf001):
+    from roomlens.operators.spread import spread
+
+    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    stream = spark.readStream.format("rate").load()
+    assert spread(stream) is stream
