@@ -432,3 +432,18 @@ def test_spread_keeps_large_and_streaming_inputs(spark, sf001):
     assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     stream = spark.readStream.format("rate").load()
     assert spread(stream) is stream
+
+
+def test_distinct_values_count_null_as_value(spark):
+    from roomlens.operators.profile import column_cardinality, distinct_values
+
+    df = spark.createDataFrame(
+        [("Seattle", "A"), ("Seattle ", "A"), (None, "B"), ("Seattle", None)], "city string, room_type string"
+    )
+    got = {(r.column_name, r.value, r.n_values) for r in distinct_values(df, ["city", "room_type"]).collect()}
+    assert got == {
+        ("city", "Seattle", 3), ("city", "Seattle ", 3), ("city", None, 3),
+        ("room_type", "A", 3), ("room_type", "B", 3), ("room_type", None, 3),
+    }
+    counts = {r.column_name: r.n_distinct for r in column_cardinality(df.withColumn("empty", F.lit(None).cast("string"))).collect()}
+    assert counts == {"city": 2, "room_type": 2, "empty": 0}

@@ -65,3 +65,22 @@ def test_geojson_round_trip(spark, sf001, scratch):
         F.from_json("geometry.coordinates", "array<array<array<double>>>").alias("p"),
     )
     assert parsed.filter(F.col("m").isNull() & F.col("p").isNull()).count() == 0
+
+
+def test_scan_tsv_types_dirty_values_as_null(spark, scratch):
+    path = os.path.join(scratch, "raw.tsv")
+    with open(path, "w") as fh:
+        # A made-up export: a junk id, an empty price and a non-numeric latitude.
+        fh.write("id\tname\tlatitude\n1\tLoft\t40.7\nx\tStudio\t\n3\tRoom\tnorth\n")
+    df = scan_tsv(spark, path, {"id": "bigint", "latitude": "double"})
+    assert [tuple(r) for r in df.collect()] == [(1, "Loft", 40.7), (None, "Studio", None), (3, "Room", None)]
+
+
+def test_term_score_lines_without_targets(spark, scratch):
+    df = spark.createDataFrame([(2, "loft", 0.5), (1, "sun", 1.25)], "rank int, term string, score double")
+    path = os.path.join(scratch, "corpus")
+    write_term_scores(df, path)
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(files) == 1
+    with open(os.path.join(path, files[0])) as fh:
+        assert fh.read().splitlines() == ["sun\t1.25", "loft\t0.5"]
