@@ -182,9 +182,11 @@ def upsert_calendar_snapshot(
         rows = batch.select("listing_id", "date", "available", "price", "scraped_at").withColumn(
             "n_rows", F.lit(1).cast("bigint")
         )
-        # The touched buckets: at most ``buckets`` small integers.
-        touched = {r[0] for r in rows.select(bucket).distinct().collect()}
-        old = latest_bucket_paths(spark, out, touched, before=batch_id)
+        old = latest_bucket_paths(spark, out, before=batch_id)
+        if old:
+            # The touched buckets: at most ``buckets`` small integers.
+            touched = {r[0] for r in rows.select(bucket).distinct().collect()}
+            old = latest_bucket_paths(spark, out, touched, before=batch_id)
         if old:
             rows = rows.unionByName(
                 spark.read.schema(SNAPSHOT_SCHEMA).parquet(*old).select(*SNAPSHOT_COLUMNS)
