@@ -1,5 +1,7 @@
 """Plan shapes: built-in expressions only, no pairing of every row with every row."""
 
+import re
+
 import pytest
 
 from roomlens.plans.catalog import job
@@ -47,3 +49,17 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     df = job("host_summary")(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<host_id:bigint>" in plan
+
+
+def test_calendar_is_counted_map_side_before_the_join(spark, sf001):
+    plan = _plan(job("top_hosts_by_income")(spark, sf001))
+    # The calendar's per-listing count runs partially in each task before
+    # its shuffle, so a listing polled all year sends one row per task.
+    assert "partial_count" in plan
+
+
+def test_joins_use_band_and_cell_keys(spark, sf001):
+    radius = _plan(job("alternative_listings_as_written")(spark, sf001))
+    assert re.search(r"Join \[[^\]]*band", radius)
+    polygons = _plan(job("unassigned_listings")(spark, sf001))
+    assert re.search(r"Join \[[^\]]*cell_lat", polygons)
