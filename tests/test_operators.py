@@ -447,3 +447,12 @@ def test_distinct_values_count_null_as_value(spark):
     }
     counts = {r.column_name: r.n_distinct for r in column_cardinality(df.withColumn("empty", F.lit(None).cast("string"))).collect()}
     assert counts == {"city": 2, "room_type": 2, "empty": 0}
+
+
+def test_top_n_zero_or_null_gives_no_rows(spark):
+    df = spark.createDataFrame(
+        [(1, i, i, 0) for i in range(5)] + [(2, i, i, None) for i in range(5)] + [(3, i, i, 2) for i in range(5)],
+        "g int, id int, score int, n int",
+    )
+    got = top_n_by_column(df, ["g"], [F.desc("score"), F.asc("id")], F.col("n"), F.xxhash64("id"))
+    assert sorted((r.g, r.rank, r.id) for r in got.collect()) == [(3, 1, 4), (3, 2, 3)]
