@@ -41,19 +41,13 @@ def word_tokens(text: Column) -> Column:
 def amenity_list(text: Column) -> Column:
     """Normalised amenity phrases of a braced list such as ``{TV,"Cable TV"}``.
 
-    The text is split at commas (trailing empty pieces dropped); each piece
-    keeps only ``[a-zA-Z0-9 -]``, is lower-cased and trimmed.  Order and
-    repeats are kept: ``{TV,tv}`` gives ``[tv, tv]`` and ``{}`` gives ``['']``.
-    Cleaning keeps the commas, so it runs once over the whole text.
+    The text is split at every comma; each piece keeps only ``[a-zA-Z0-9 -]``,
+    is lower-cased and trimmed.  Order and repeats are kept: ``{TV,tv}`` gives
+    ``[tv, tv]`` and ``{}`` gives ``['']``.  Cleaning keeps the commas, so it
+    runs once over the whole text.
     """
-    body = F.regexp_replace(text, r",+\z", "")
-    cleaned = F.lower(F.regexp_replace(body, KEPT_WITH_COMMAS, ""))
-    pieces = F.transform(F.split(cleaned, ",", -1), lambda p: F.trim(p))
-    return (
-        F.when(text.isNull(), F.lit(None).cast("array<string>"))
-        .when((body == "") & (text != ""), _empty_strings())
-        .otherwise(pieces)
-    )
+    cleaned = F.lower(F.regexp_replace(text, KEPT_WITH_COMMAS, ""))
+    return F.transform(F.split(cleaned, ",", -1), lambda p: F.trim(p))
 
 
 def multiset_overlap(left: Column, right: Column) -> Column:

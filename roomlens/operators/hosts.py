@@ -22,13 +22,16 @@ def listings_per_host(listings: DataFrame) -> DataFrame:
 
 
 def host_summary(listings: DataFrame) -> DataFrame:
-    """Number of hosts, mean listings per host, share of multi-listing hosts."""
+    """Number of hosts, mean listings per host, share of multi-listing hosts.
+
+    Without listings there are 0 hosts, and the other figures are NULL.
+    """
     per_host = listings_per_host(listings)
     n = F.col("n_listings")
     return per_host.agg(
         F.count("*").alias("n_hosts"),
-        (F.sum(n).cast("double") / F.count("*")).alias("avg_listings"),
-        (F.count_if(n > 1).cast("double") / F.count("*")).alias("multi_listing_share"),
+        F.try_divide(F.sum(n).cast("double"), F.count("*")).alias("avg_listings"),
+        F.try_divide(F.count_if(n > 1).cast("double"), F.count("*")).alias("multi_listing_share"),
     )
 
 

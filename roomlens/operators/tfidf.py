@@ -13,8 +13,7 @@ counts towards ``vocab`` but is never scored.
 
 Every target is scored in one plan; nothing is collected to the driver.
 Term counts are kept as long ``(key, term, n)`` rows, so a bag of any size is
-spread over tasks, and the frequent terms that skew the join of term counts
-to document frequencies are handled by adaptive execution's skew join.
+spread over tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 
 from roomlens.functions import word_tokens
 from roomlens.operators.ranking import top_k
-from roomlens.operators.spread import spread
 
 TOP_TERMS = 100
 
@@ -35,7 +33,7 @@ def _score(n: Column, n_docs: Column, vocab: Column, df: Column) -> Column:
 
 def document_tokens(df: DataFrame, key: str, text: str = "description") -> DataFrame:
     """``(key, tokens, vocab)`` for rows with a non-NULL text."""
-    texts = spread(df.filter(F.col(text).isNotNull()).select(key, text))
+    texts = df.filter(F.col(text).isNotNull()).select(key, text)
     return texts.select(key, word_tokens(F.col(text)).alias("tokens")).withColumn(
         "vocab", F.size(F.array_distinct("tokens")).cast("bigint")
     )

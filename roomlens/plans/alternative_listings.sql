@@ -2,8 +2,7 @@
 -- under the price cap and within the radius, by shared amenities then id.
 WITH lst AS (
   SELECT id, name, room_type, TRY_CAST(NULLIF(replace(regexp_extract(price, '^\$([0-9,]*)', 1), ',', ''), '') AS INTEGER) AS price, CASE WHEN amenities IS NULL THEN NULL
-       WHEN rtrim(amenities, ',') = '' AND amenities <> '' THEN []::VARCHAR[]
-       ELSE list_transform(string_split(rtrim(amenities, ','), ','),
+       ELSE list_transform(string_split(amenities, ','),
                            lambda w: trim(lower(regexp_replace(w, '[^a-zA-Z0-9 -]', '', 'g')))) END AS amenities,
          latitude, longitude
   FROM listings

@@ -243,14 +243,13 @@ def answer_requests(
 
 
 def _arrived_rows(spark: SparkSession, path: str, schema) -> DataFrame:
-    # The calendar stream's sink lists only committed files; before its
-    # first commit nothing has arrived.
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    # The calendar stream's sink makes the folder; before that nothing has
+    # arrived.  Any other trouble with reading it fails the batch.
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(folder):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_answers(spark: SparkSession, out: str) -> DataFrame:

@@ -16,8 +16,18 @@ def version_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/v={batch_id:020d}"
 
 
+#: An empty file in a version's folder: its write has finished.
+COMMITTED = "_committed"
+
+
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, batch_id))
+    _commit(df.sparkSession, root, batch_id)
+
+
+def _commit(spark: SparkSession, root: str, batch_id: int) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version_path(root, batch_id), COMMITTED)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
 
 
 def _committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
@@ -32,8 +42,8 @@ def _committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]
         name = status.getPath().getName()
         if not name.startswith("v=") or not status.isDirectory():
             continue
-        # Only versions whose write finished carry the success marker.
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        # Only versions whose write finished carry the marker.
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED)):
             found.append((int(name[2:]), status.getPath().toString()))
     return sorted(found)
 
@@ -91,6 +101,7 @@ def write_bucketed_version(df: DataFrame, root: str, batch_id: int, bucket_col:
     df.repartition(bucket_col).write.mode("overwrite").partitionBy(bucket_col).parquet(
         version_path(root, batch_id)
     )
+    _commit(df.sparkSession, root, batch_id)
 
 
 def read_bucketed_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roomlens.functions import EARTH_RADIUS_KM
-from roomlens.operators import geo, guests, hosts, recommend, tfidf
+from roomlens.operators import geo, guests, hosts, profile, recommend, tfidf
 from roomlens.operators.calendar import current_calendar, fold_snapshot
 from roomlens.operators.ranking import top_n_by_column
 
@@ -423,17 +423,6 @@ def test_listings_load_writes_quarantine_and_report(spark, sf001, scratch):
     assert (report.n_rows, report.n_unparseable_prices) == (stored.count(), bad)
 
 
-def test_spread_keeps_large_and_streaming_inputs(spark, sf001):
-    from roomlens.operators.spread import spread
-
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    stream = spark.readStream.format("rate").load()
-    assert spread(stream) is stream
-
-
 def test_distinct_values_count_null_as_value(spark):
     from roomlens.operators.profile import column_cardinality, distinct_values
 
@@ -456,3 +445,27 @@ def test_top_n_zero_or_null_gives_no_rows(spark):
     )
     got = top_n_by_column(df, ["g"], [F.desc("score"), F.asc("id")], F.col("n"), F.xxhash64("id"))
     assert sorted((r.g, r.rank, r.id) for r in got.collect()) == [(3, 1, 4), (3, 2, 3)]
+
+
+def test_usable_shapes_feed_the_polygon_join(spark, sf001, scratch):
+    from roomlens.plans import places
+
+    out = os.path.join(scratch, "shapes")
+    places.shapes_validate(spark, sf001, out_dir=out)
+    usable = spark.read.parquet(os.path.join(out, "usable"))
+    stored = places.neighbourhood_polygons(spark, sf001)
+    assert geo.flatten_polygons(usable).count() == stored.count() > 0
+
+
+def test_profile_of_odd_names_and_types(spark):
+    rows = [(["a, b"], 1477807200), (["a", "b"], 1477803600), (None, None)]
+    df = spark.createDataFrame(rows, "`a.b` array<string>, seconds long").selectExpr(
+        "`a.b`", "timestamp_seconds(seconds) AS `at``once`"
+    )
+    got = {r.column_name: r.n_distinct for r in profile.column_cardinality(df).collect()}
+    assert got == {"a.b": 2, "at`once": 2}
+
+
+def test_host_summary_of_no_listings(spark):
+    row = hosts.host_summary(spark.createDataFrame([], "host_id long")).first()
+    assert tuple(row) == (0, None, None)

@@ -26,7 +26,7 @@ def model_tokens(text):
 
 
 def model_amenities(text):
-    return [NOT_KEPT.sub("", p).lower().strip() for p in split_dropping_trailing(text, ",")]
+    return [NOT_KEPT.sub("", p).lower().strip() for p in text.split(",")]
 
 
 def model_price(text):
