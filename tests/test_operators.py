@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from roomlens.functions import EARTH_RADIUS_KM
+from roomlens.functions import EARTH_RADIUS_KM, haversine_km
 from roomlens.operators import geo, guests, hosts, profile, recommend, tfidf
 from roomlens.operators.calendar import current_calendar, fold_snapshot
 from roomlens.operators.ranking import top_n_by_column
@@ -124,6 +124,46 @@ def test_top_n_by_column_equals_plain_window(spark):
     assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
 
 
+def test_radius_join_on_every_grid_equals_brute_force(spark):
+    """Small to world-wide radii, at the poles and across the antimeridian."""
+    rng = random.Random(5)
+    spots = [(90.0, 0.0), (-90.0, 10.0), (89.95, 170.0), (89.95, -20.0), (0.0, 180.0), (0.0, -180.0)]
+    spots += [(-17.0 + rng.uniform(-1, 1), rng.choice([-1, 1]) * rng.uniform(179, 180)) for _ in range(30)]
+    spots += [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(60)]
+    spots += [(40.7 + rng.uniform(-0.2, 0.2), -74.0 + rng.uniform(-0.2, 0.2)) for _ in range(40)]
+    listings = spark.createDataFrame(
+        [(i, "x", "r", 10, ["a"], lat, lon) for i, (lat, lon) in enumerate(spots)],
+        "id long, name string, room_type string, price long, amenities array<string>, "
+        "latitude double, longitude double",
+    )
+    radii = [0.0, 3.0, 12.0, 60.0, 400.0, 2000.0, 9000.0, 30000.0]
+    requests = spark.createDataFrame(
+        [(i * 10 + k, i, km) for i in range(len(spots)) for k, km in enumerate(radii)],
+        "request_id long, anchor_id long, max_km double",
+    )
+    got = recommend.listings_within_radius(requests, listings).select("request_id", "listing_id").collect()
+    place = listings.select(F.col("id").alias("listing_id"), "latitude", "longitude")
+    far = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude"))
+    brute = (
+        recommend.anchors(requests, listings)
+        .join(place, F.col("anchor_id") != F.col("listing_id"))
+        .filter(far <= F.col("max_km"))
+        .select("request_id", "listing_id")
+        .collect()
+    )
+    assert sorted(map(tuple, got)) == sorted(map(tuple, brute))
+
+
+def test_far_listings_on_the_same_latitude_never_meet_the_anchor(spark):
+    listings = spark.createDataFrame(
+        [(1, 40.70, -74.0), (2, 40.71, -74.01), (3, 40.70, 14.2)], "id long, latitude double, longitude double"
+    )
+    requests = spark.createDataFrame([(1, 40.70, -74.0, 5.0)], "request_id long, a_lat double, a_lon double, max_km double")
+    placed = recommend._placed_anchors(requests).join(recommend._placed_listings(listings, requests), "cell")
+    assert {row.id for row in placed.collect()} <= {1, 2}
+    assert recommend._placed_anchors(requests).count() <= 9
+
+
 def test_polygon_join_equals_brute_force(spark):
     rnd = random.Random(4)
     shapes = []

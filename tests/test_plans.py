@@ -58,8 +58,8 @@ def test_calendar_is_counted_map_side_before_the_join(spark, sf001):
     assert "partial_count" in plan
 
 
-def test_joins_use_band_and_cell_keys(spark, sf001):
+def test_joins_use_cell_keys(spark, sf001):
     radius = _plan(job("alternative_listings_as_written")(spark, sf001))
-    assert re.search(r"Join \[[^\]]*band", radius)
+    assert re.search(r"Join \[[^\]]*cell", radius)
     polygons = _plan(job("unassigned_listings")(spark, sf001))
     assert re.search(r"Join \[[^\]]*cell_lat", polygons)
