@@ -26,8 +26,13 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier fitted on the labels takes for clean."""
+    """Documents that a classifier fitted on the labels takes for clean.
+
+    All of them if the labels do not tell toxic texts from others.
+    """
     model = toxicity.fit_on_labels(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
+    if not model.weights:
+        return docs
     return toxicity.with_score(docs, model).where("toxicity < 0.5").select(*docs.columns)
 
 

@@ -131,7 +131,8 @@ def _logistic_regression(
 def fit_on_labels(docs: DataFrame, labels: DataFrame, learn: Column) -> ToxicityModel:
     """Fit on documents with a label in ``labels`` (``doc_id``, ``toxic``) where ``learn`` holds.
 
-    The sample is the same for the same rows: those first by a hash of the id.
+    The sample is the same for the same rows: those first by a hash of the id,
+    without texts that exceed what is left of ``SAMPLE_CHARACTERS``.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
     rows = (
@@ -145,9 +146,9 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, learn: Column) -> Toxicity
     )
     texts, toxic, size = [], [], 0
     for row in rows:
+        if size + len(row.text or "") > SAMPLE_CHARACTERS:
+            continue
         size += len(row.text or "")
-        if size > SAMPLE_CHARACTERS:
-            break
         texts.append(row.text)
         toxic.append(row.toxic)
     return fit(texts, toxic)
