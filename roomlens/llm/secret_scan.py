@@ -34,6 +34,16 @@ class Rule:
     least: int = 1
 
 
+#: A private key: from its first line through its last one, or without that,
+#: through its headers and base64 lines.  Line breaks may be escaped or spaces.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-[^-]++)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])++(?:Proc-Type|DEK-Info): [^\s\\]++)*+"
+    r"(?:(?:\s|\\[nr])++[A-Za-z0-9+/]{40,}+={0,2}+)*+"
+    r"(?:(?:\s|\\[nr])++[A-Za-z0-9+/]++(?:={1,2}+|(?=\s*(?:[\r\n]|$))))?+)"
+)
+
 #: In the order in which spans with the same start are listed.
 RULES = (
     Rule(
@@ -44,7 +54,7 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]+", least=18),
     Rule("hex", r"[0-9a-f]{16,}", least=16),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
 )
@@ -201,6 +211,7 @@ def redacted(text: Column, secrets: Column, rules: tuple[Rule, ...] = RULES) ->
         has = F.exists(secrets, lambda secret: secret["kind"] == rule.kind)
         return F.when(has, F.array_join(parts, "")).otherwise(text)
 
-    for rule in rules:
+    # Whole keys first: other rules may match, and so break up, a part of one.
+    for rule in sorted(rules, key=lambda rule: rule.pattern != PRIVATE_KEY):
         text = let(text, partial(without, rule))
     return text
