@@ -95,7 +95,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     follows = [(group, firsts[i - 1][1]) for i, (group, _) in enumerate(firsts)]
     heads = docs.sparkSession.createDataFrame(follows, "group double, place double")
     added = rows.join(F.broadcast(heads), "place").select("doc_id", "text", "place", "group", F.lit(True).alias("added"))
-    order = Window.partitionBy("group").orderBy("added", F.desc("place"), F.xxhash64("text"))
+    order = Window.partitionBy("group").orderBy("added", F.desc("place"), F.desc("doc_id"), F.xxhash64("text"))
     return (
         grouped.select("doc_id", "text", "place", "group", F.lit(False).alias("added"))
         .union(added)
