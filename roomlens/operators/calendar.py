@@ -13,7 +13,7 @@ exactly as it folds all rows at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomlens.operators.hosts import host_income
@@ -91,3 +91,72 @@ def monthly_occupancy(calendar: DataFrame, listings: DataFrame) -> DataFrame:
         )
         .withColumn("booked_share", F.col("booked_days").cast("double") / F.col("days"))
     )
+
+
+def free_stays(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """Longest runs of consecutive free nights of each listing that may be booked.
+
+    A night is free when its current row has the flag ``f``.  A run counts when
+    it has at least the listing's ``minimum_nights`` (NULL: no minimum); listings
+    absent from the listings table give none.
+
+    Nights less their position within the listing are equal along a run, so a
+    run is a group; a listing has at most one row per night by then.
+    """
+    free = current_calendar(calendar).filter(F.col("available") == "f").select("listing_id", "date")
+    position = F.row_number().over(Window.partitionBy("listing_id").orderBy("date"))
+    runs = (
+        free.withColumn("_run", F.date_sub("date", position))
+        .groupBy("listing_id", "_run")
+        .agg(
+            F.min("date").alias("first_night"),
+            F.max("date").alias("last_night"),
+            F.count("*").cast("int").alias("nights"),
+        )
+    )
+    minimum = listings.select(F.col("id").alias("listing_id"), "minimum_nights")
+    return (
+        runs.join(minimum, "listing_id")
+        .filter(F.col("minimum_nights").isNull() | (F.col("nights") >= F.col("minimum_nights")))
+        .select("listing_id", "first_night", "last_night", "nights")
+    )
+
+
+def availability_changes(calendar: DataFrame) -> DataFrame:
+    """Each booking and release of a listing night between two scrapes.
+
+    Rows of one scrape that disagree count as free (``f``); rows without a known
+    flag do not count.  ``previous_at`` is the scrape just before the change, and
+    ``days_ahead`` how many days after it the night lies.
+
+    A night scraped without end would be one long time line, so scrapes are
+    first compared within the day they were made on.  Only changes and the first
+    and last scrape of each such day go on to the comparison across days.
+    """
+    seen = (
+        calendar.filter(F.col("available").isin("t", "f"))
+        .groupBy("listing_id", "date", "scraped_at")
+        .agg(F.min("available").alias("available"))
+        .withColumn("_day", F.floor(F.unix_micros("scraped_at") / F.lit(86_400_000_000)))
+    )
+    scrape = F.struct("available", "scraped_at")
+    within = Window.partitionBy("listing_id", "date", "_day").orderBy("scraped_at")
+    across = Window.partitionBy("listing_id", "date").orderBy("scraped_at")
+    changed = F.col("_before.available") != F.col("available")
+    kept = (
+        seen.withColumn("_before", F.lag(scrape).over(within))
+        .withColumn("_last", F.lead("scraped_at").over(within).isNull())
+        .filter(F.col("_before").isNull() | F.col("_last") | changed)
+    )
+    return (
+        kept.withColumn("_before", F.coalesce("_before", F.lag(scrape).over(across)))
+        .filter(changed)
+        .select(
+            "listing_id",
+            "date",
+            F.col("scraped_at").alias("changed_at"),
+            F.col("_before.scraped_at").alias("previous_at"),
+            F.when(F.col("available") == "t", "booked").otherwise("released").alias("change"),
+            F.datediff("date", F.date_from_unix_date(F.col("_day").cast("int"))).alias("days_ahead"),
+        )
+    )

@@ -6,7 +6,7 @@ guest's name may vary, so the smallest non-NULL name is reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomlens.operators.ranking import top_k
@@ -92,3 +92,45 @@ def listing_review_nights(
         nights.alias("guest_nights"),
         (nights * F.col("price")).alias("guest_spend"),
     )
+
+
+def monthly_stays(reviews: DataFrame, listings: DataFrame) -> DataFrame:
+    """Stays, guests and first-time guests per city and month, with a year's growth.
+
+    Each review id of a known listing is one stay in the month of its date.
+    ``new_guests`` had no stay in the city in any earlier month, and
+    ``growth`` compares with the same month a year before (NULL without stays then).
+
+    Stays are counted per guest, city and month first; a guest's first month comes
+    from those counts, and the year before from the finished table of months.
+    """
+    stays = reviews.select("id", "listing_id", "reviewer_id", F.trunc("date", "month").alias("month"))
+    cities = listings.select(F.col("id").alias("listing_id"), "city")
+    per_guest = (
+        stays.dropDuplicates(["id"])
+        .join(cities, "listing_id")
+        .groupBy("city", "reviewer_id", "month")
+        .agg(F.count("*").alias("stays"))
+    )
+    first = F.min("month").over(Window.partitionBy("city", "reviewer_id"))
+    months = (
+        per_guest.withColumn("_new", F.col("month") == first)
+        .groupBy("city", "month")
+        .agg(
+            F.sum("stays").alias("stays"),
+            F.count("*").alias("guests"),
+            F.count_if("_new").alias("new_guests"),
+        )
+        .withColumn("_number", F.year("month") * 12 + F.month("month"))
+    )
+    year_before = Window.partitionBy("city").orderBy("_number").rangeBetween(-12, -12)
+    before = F.coalesce(F.sum("stays").over(year_before), F.lit(0).cast("bigint"))
+    return months.withColumn("stays_year_before", before).select(
+        "city",
+        "month",
+        "stays",
+        "guests",
+        "new_guests",
+        "stays_year_before",
+        (F.try_divide("stays", "stays_year_before") - 1).alias("growth"),
+    )

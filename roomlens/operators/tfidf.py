@@ -11,9 +11,11 @@ exactly:
 There is no logarithm, smoothing, stemming or stop list.  The empty token
 counts towards ``vocab`` but is never scored.
 
-Every target is scored in one plan; nothing is collected to the driver.
-Term counts are kept as long ``(key, term, n)`` rows, so a bag of any size is
-spread over tasks.
+Term counts are long ``(key, term, n)`` rows, so a bag of any size is spread
+over tasks; nothing is collected to the driver.  They are written once and read
+back for vocabularies, frequencies and scores: each text is read and tokenized
+once, and counts meet frequencies as two stored tables, which lets adaptive
+execution split the join where a term is in nearly every text.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from roomlens.functions import word_tokens
 from roomlens.operators.ranking import top_k
+from roomlens.sources.sinks import stored
 
 TOP_TERMS = 100
 
@@ -79,7 +82,13 @@ def _marker_count(counts: DataFrame) -> Column:
 
 
 def _frequency(scored_terms: DataFrame) -> DataFrame:
-    return scored_terms.groupBy("term").agg(F.count("*").alias("df"))
+    """``(term, df)``: how many keys have each term, as a stored table."""
+    return stored(scored_terms.groupBy("term").agg(F.count("*").alias("df")), "term_frequencies")
+
+
+def listing_counts(listings: DataFrame) -> DataFrame:
+    """The term counts of every description with their markers, as a stored table."""
+    return stored(document_term_counts(document_tokens(listings, "id"), "id"), "term_counts")
 
 
 def document_frequency(docs: DataFrame) -> DataFrame:
@@ -150,26 +159,13 @@ def frequent_terms(listings: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def listing_scores(listings: DataFrame) -> DataFrame:
-    """``(id, term, score, n, vocab, df)`` of every term of every description.
-
-    Two branches read the descriptions: the per-document term counts, whose
-    shuffle carries one row per distinct term of a document, and the
-    document frequencies, which de-duplicate tokens inside each document and
-    shuffle only one partial count per term and task.  The document count is
-    a scalar subquery over the non-NULL descriptions.
-    """
-    docs = document_tokens(listings, "id")
-    counts = (
-        docs.select("id", "vocab", _explode(F.col("tokens")).alias("term"))
-        .filter(F.col("term") != "")
-        .groupBy("id", "vocab", "term")
-        .agg(F.count("*").alias("n"))
-    )
-    scored = counts.join(document_frequency(docs), "term")
-    return scored.select(
+    """``(id, term, score, n, vocab, df)`` of every term of every description."""
+    counts = listing_counts(listings)
+    terms = _scored_terms(counts)
+    return terms.join(_frequency(terms), "term").select(
         "id",
         "term",
-        _score(F.col("n"), corpus_size(docs), F.col("vocab"), F.col("df")).alias("score"),
+        _score(F.col("n"), _marker_count(counts), F.col("vocab"), F.col("df")).alias("score"),
         "n",
         "vocab",
         "df",
@@ -203,6 +199,7 @@ def listing_keywords_float32(listings: DataFrame, k: int = TOP_TERMS) -> DataFra
         .groupBy("id", "vocab", "term")
         .agg(F.count("*").alias("n"), F.min("pos").alias("first_pos"))
     )
+    counts = stored(counts, "term_counts")
     terms = _scored_terms(counts)
     n_docs = _marker_count(counts)
     tf = (F.col("n").cast("float").cast("double") / F.col("vocab").cast("float").cast("double")).cast("float")
@@ -235,21 +232,20 @@ def bag_term_counts(docs: DataFrame, key: str, marked: bool = False) -> DataFram
 
 
 def bag_keywords(
-    docs: DataFrame,
+    counts: DataFrame,
     key: str,
     k: int = TOP_TERMS,
     dfreq: DataFrame | None = None,
     n_docs: Column | None = None,
 ) -> DataFrame:
-    """Top ``k`` terms of each bag of ``(key, tokens)`` rows.
+    """Top ``k`` terms of each bag, from its ``(key, term, n)`` counts with markers.
 
     By default each bag is one document: ``n_docs`` is the number of keys
     with a text and ``df`` the number of bags holding the term.  Pass
     ``dfreq`` (``term, df``) and ``n_docs`` to score the bags against
-    another corpus, such as single listings.  The bags are tokenised once;
-    vocabularies, frequencies and the bag count all come from their counts.
+    another corpus, such as single listings.
     """
-    counts = bag_term_counts(docs, key, marked=True)
+    counts = stored(counts, "bag_counts")
     tokens = counts.filter(F.col("term").isNotNull())
     vocab = tokens.groupBy(key).agg(F.count("*").alias("vocab"))
     scored_terms = _scored_terms(counts)
@@ -257,7 +253,7 @@ def bag_keywords(
         dfreq = _frequency(scored_terms)
     if n_docs is None:
         n_docs = _marker_count(counts)
-    scored = scored_terms.join(vocab, key).join(dfreq, "term").select(
+    scored = scored_terms.join(dfreq, "term").join(vocab, key).select(
         key, "term", _score(F.col("n"), n_docs, F.col("vocab"), F.col("df")).alias("score")
     )
     ranked = top_k(scored, [key], [F.desc("score"), F.asc("term")], k)
@@ -273,6 +269,13 @@ def mapped_tokens(
     return docs.join(named, "id").select(key, "tokens")
 
 
+def _mapped_counts(counts: DataFrame, mapping: DataFrame, key: str = "neighbourhood") -> DataFrame:
+    """``(key, term, n)`` with markers: listing counts pooled, once per map row with a key."""
+    named = mapping.filter(F.col(key).isNotNull()).groupBy("id", key).agg(F.count("*").alias("times"))
+    pooled = counts.join(named, "id").groupBy(key, "term")
+    return pooled.agg(F.sum(F.col("n") * F.col("times")).alias("n"))
+
+
 def neighbourhood_term_counts(listings: DataFrame, mapping: DataFrame) -> DataFrame:
     """Pooled token counts of each mapped neighbourhood, empty token included."""
     return bag_term_counts(mapped_tokens(listings, mapping), "neighbourhood")
@@ -282,21 +285,18 @@ def neighbourhood_keywords_pooled(
     listings: DataFrame, mapping: DataFrame, k: int = TOP_TERMS
 ) -> DataFrame:
     """Neighbourhood bags scored against single listings as documents."""
-    docs = document_tokens(listings, "id")
-    return bag_keywords(
-        mapped_tokens(listings, mapping),
-        "neighbourhood",
-        k,
-        dfreq=document_frequency(docs),
-        n_docs=corpus_size(docs),
-    )
+    counts = listing_counts(listings)
+    bags = _mapped_counts(counts, mapping)
+    dfreq = _frequency(_scored_terms(counts))
+    return bag_keywords(bags, "neighbourhood", k, dfreq, _marker_count(counts))
 
 
 def neighbourhood_keywords_docs(
     listings: DataFrame, mapping: DataFrame, k: int = TOP_TERMS
 ) -> DataFrame:
     """Neighbourhood bags, each neighbourhood one document."""
-    return bag_keywords(mapped_tokens(listings, mapping), "neighbourhood", k)
+    bags = bag_term_counts(mapped_tokens(listings, mapping), "neighbourhood", marked=True)
+    return bag_keywords(bags, "neighbourhood", k)
 
 
 def corpus_keywords(
@@ -308,20 +308,22 @@ def corpus_keywords(
     included, and ``vocab`` comes from a one-row aggregate rather than a
     window over a single partition.
     """
-    docs = document_tokens(listings, "id")
-    pooled = mapped_tokens(listings, mapping).select("tokens")
+    documents = listing_counts(listings)
+    named = mapping.filter(F.col("neighbourhood").isNotNull())
+    times = named.groupBy("id").agg(F.count("*").alias("times"))
     counts = (
-        pooled.select(_explode(F.col("tokens")).alias("term"))
-        .filter(F.col("term").isNotNull())
+        documents.filter(F.col("term").isNotNull())
+        .join(times, "id")
         .groupBy("term")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum(F.col("n") * F.col("times")).alias("n"))
     )
+    counts = stored(counts, "bag_counts")
     # The bag is one group, so its vocabulary is a one-row aggregate.
     vocab = counts.select(F.count("*")).scalar()
-    n_docs = mapping.filter(F.col("neighbourhood").isNotNull()).select(F.count("*")).scalar()
+    n_docs = named.select(F.count("*")).scalar()
     scored = (
         counts.filter(F.col("term") != "")
-        .join(document_frequency(docs), "term")
+        .join(_frequency(_scored_terms(documents)), "term")
         .select("term", _score(F.col("n"), n_docs, vocab, F.col("df")).alias("score"))
     )
     ranked = top_k(scored, [], [F.desc("score"), F.asc("term")], k)
@@ -331,13 +333,67 @@ def corpus_keywords(
 def city_keywords(listings: DataFrame, k: int = TOP_TERMS) -> DataFrame:
     """Each city's descriptions pooled into one document per city."""
     docs = document_tokens(listings.filter(F.col("city").isNotNull()), "city")
-    return bag_keywords(docs.select("city", "tokens"), "city", k)
+    return bag_keywords(bag_term_counts(docs, "city", marked=True), "city", k)
 
 
 def review_comment_keywords(reviews: DataFrame, k: int = TOP_TERMS) -> DataFrame:
     """Each listing's review comments pooled into one document per listing."""
     docs = document_tokens(reviews, "listing_id", text="comments")
-    return bag_keywords(docs.select("listing_id", "tokens"), "listing_id", k)
+    return bag_keywords(bag_term_counts(docs, "listing_id", marked=True), "listing_id", k)
+
+
+def target_keywords(
+    requests: DataFrame, listings: DataFrame, mapping: DataFrame, k: int = TOP_TERMS
+) -> DataFrame:
+    """Top ``k`` terms of the listings that requests ask about, and of their neighbourhoods.
+
+    ``kind`` is ``listing`` (``target``: its id) or ``neighbourhood`` (``target``:
+    the name that the map gives an anchor).  Terms are scored against all
+    listings, but only texts of the targets are counted and shuffled.
+    """
+    docs = stored(document_tokens(listings, "id"), "listing_tokens")
+    anchors = requests.select(F.col("anchor_id").alias("id")).distinct()
+    named = mapping.filter(F.col("neighbourhood").isNotNull()).select("id", "neighbourhood")
+    asked = named.join(anchors, "id", "left_semi").select("neighbourhood").distinct()
+
+    def targets(rows: DataFrame, kind: str, name: Column) -> DataFrame:
+        return rows.select("id", F.struct(F.lit(kind).alias("kind"), name.alias("target")).alias("bag"))
+
+    wanted = targets(anchors, "listing", F.col("id").cast("string")).union(
+        targets(named.join(asked, "neighbourhood"), "neighbourhood", F.col("neighbourhood"))
+    )
+    bags = bag_term_counts(docs.join(wanted, "id"), "bag", marked=True)
+    dfreq = stored(document_frequency(docs), "term_frequencies")
+    return bag_keywords(bags, "bag", k, dfreq, corpus_size(docs)).select("bag.*", "rank", "term", "score")
+
+
+def review_sentiment_terms(reviews: DataFrame, listings: DataFrame, k: int = TOP_TERMS) -> DataFrame:
+    """Top ``k`` review terms per city and score band of the reviewed listings.
+
+    A band is the listing's review score rounded down to a multiple of 10.  All
+    comments of a city's band are one document, compared with the other bands of
+    the city.  Listings without city or score are left out.
+    """
+    band = (F.floor(F.col("review_scores_rating") / 10) * 10).cast("int")
+    rated = listings.select(
+        F.col("id").alias("listing_id"), F.struct("city", band.alias("score_band")).alias("bag")
+    ).filter(F.col("bag.city").isNotNull() & F.col("bag.score_band").isNotNull())
+    comments = reviews.filter(F.col("comments").isNotNull()).select("listing_id", "comments")
+    docs = comments.join(rated, "listing_id").select("bag", word_tokens(F.col("comments")).alias("tokens"))
+    counts = stored(bag_term_counts(docs, "bag", marked=True).select("bag.*", "term", "n"), "bag_counts")
+    # Bags and cities are few, so their figures are small tables.
+    bags = counts.groupBy("city", "score_band").agg(F.count("term").alias("vocab"))
+    corpora = bags.groupBy("city").agg(F.count("*").alias("n_docs"))
+    terms = _scored_terms(counts)
+    dfreq = stored(terms.groupBy("city", "term").agg(F.count("*").alias("df")), "term_frequencies")
+    scored = (
+        terms.join(dfreq, ["city", "term"])
+        .join(bags, ["city", "score_band"])
+        .join(corpora, "city")
+        .withColumn("score", _score(F.col("n"), F.col("n_docs"), F.col("vocab"), F.col("df")))
+    )
+    ranked = top_k(scored, ["city", "score_band"], [F.desc("score"), F.asc("term")], k)
+    return ranked.select("city", "score_band", "rank", "term", "score")
 
 
 def tagged_listings(listings: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomlens.config import new_run_dir
@@ -12,15 +14,20 @@ from roomlens.sources.sinks import write_table, write_term_scores
 
 
 def _write_keywords(
-    spark: SparkSession, result: DataFrame, job: str, by: list[str], out_dir: str | None
+    spark: SparkSession,
+    result: DataFrame,
+    job: str,
+    out_dir: str | None,
+    by: Sequence[str] = (),
+    together: Sequence[str] = (),
 ) -> DataFrame:
     # The table is written once; the term lines are derived from it, and the
     # returned frame reads it back instead of recomputing the scores.
     out = out_dir or new_run_dir(spark, job)
     write_table(result, f"{out}/table")
-    stored = spark.read.parquet(f"{out}/table")
-    write_term_scores(stored, f"{out}/terms", by=by)
-    return stored
+    table_rows = spark.read.parquet(f"{out}/table")
+    write_term_scores(table_rows, f"{out}/terms", by=by, together=together)
+    return table_rows
 
 
 def description_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +62,7 @@ def listing_keywords(
 ) -> DataFrame:
     """The 100 best terms of each listing, written as term and score lines."""
     result = tfidf.listing_keywords(table(spark, tables_dir, "listings"))
-    return _write_keywords(spark, result, "listing_keywords", ["id"], out_dir)
+    return _write_keywords(spark, result, "listing_keywords", out_dir, together=["id"])
 
 
 def listing_keywords_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +91,7 @@ def neighbourhood_keywords_pooled(
     result = tfidf.neighbourhood_keywords_pooled(
         table(spark, tables_dir, "listings"), table(spark, tables_dir, "listing_neighbourhoods")
     )
-    return _write_keywords(spark, result, "neighbourhood_keywords_pooled", ["neighbourhood"], out_dir)
+    return _write_keywords(spark, result, "neighbourhood_keywords_pooled", out_dir, ["neighbourhood"])
 
 
 def neighbourhood_keywords_docs(
@@ -94,7 +101,7 @@ def neighbourhood_keywords_docs(
     result = tfidf.neighbourhood_keywords_docs(
         table(spark, tables_dir, "listings"), table(spark, tables_dir, "listing_neighbourhoods")
     )
-    return _write_keywords(spark, result, "neighbourhood_keywords_docs", ["neighbourhood"], out_dir)
+    return _write_keywords(spark, result, "neighbourhood_keywords_docs", out_dir, ["neighbourhood"])
 
 
 def corpus_keywords(
@@ -104,7 +111,7 @@ def corpus_keywords(
     result = tfidf.corpus_keywords(
         table(spark, tables_dir, "listings"), table(spark, tables_dir, "listing_neighbourhoods")
     )
-    return _write_keywords(spark, result, "corpus_keywords", [], out_dir)
+    return _write_keywords(spark, result, "corpus_keywords", out_dir)
 
 
 def city_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,4 +128,21 @@ def polygon_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top terms per neighbourhood, listings placed by polygon, each one document."""
     listings = table(spark, tables_dir, "listings")
     placed = assign_neighbourhoods(listings, flatten_polygons(table(spark, tables_dir, "neighbourhood_shapes")))
-    return tfidf.bag_keywords(tfidf.mapped_tokens(listings, placed), "neighbourhood")
+    bags = tfidf.bag_term_counts(tfidf.mapped_tokens(listings, placed), "neighbourhood", marked=True)
+    return tfidf.bag_keywords(bags, "neighbourhood")
+
+
+def target_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top terms of the listings that requests ask about and of their neighbourhoods."""
+    return tfidf.target_keywords(
+        table(spark, tables_dir, "alternative_requests"),
+        table(spark, tables_dir, "listings"),
+        table(spark, tables_dir, "listing_neighbourhoods"),
+    )
+
+
+def review_sentiment_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top review terms per city and review score band."""
+    return tfidf.review_sentiment_terms(
+        table(spark, tables_dir, "reviews"), table(spark, tables_dir, "listings")
+    )

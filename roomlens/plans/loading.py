@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomlens.config import new_run_dir
-from roomlens.operators.cleaning import typed_calendar, typed_listings
+from roomlens.operators.cleaning import typed_calendar, typed_listings, with_price
 from roomlens.plans.inputs import table
+from roomlens.sources.exports import EXPORT_TYPES, load_export, write_export
 from roomlens.sources.sinks import write_table
+from roomlens.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -50,3 +52,18 @@ def calendar_load_clean(
     stored = spark.read.parquet(f"{out}/calendar")
     write_table(stored.filter(F.col("issue").isNotNull()), f"{out}/quarantine")
     return stored
+
+
+def exports_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The flat tables written as tab-separated exports and loaded back from them.
+
+    The text files lie in ``exports``, the loaded tables in ``tables``.  The price
+    of listings becomes whole dollars; all other values return as they were.
+    The loaded listings are returned.
+    """
+    out = out_dir or new_run_dir(spark, "exports_load")
+    for name in EXPORT_TYPES:
+        write_export(table(spark, tables_dir, name), f"{out}/exports/{name}")
+        loaded = load_export(spark, f"{out}/exports/{name}", name)
+        write_table(with_price(loaded) if name == "listings" else loaded, table_path(f"{out}/tables", name))
+    return table(spark, f"{out}/tables", "listings")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomlens.operators import guests, hosts, market, profile
+from roomlens.operators import calendar as days
+from roomlens.operators import guests, hosts, market, pricing, profile
 from roomlens.operators.calendar import current_calendar
 from roomlens.operators.calendar import top_hosts_by_snapshot_income as _snapshot_top
 from roomlens.plans.inputs import priced_listings, table
@@ -204,3 +205,23 @@ def listing_amenities(spark: SparkSession, tables_dir: str) -> DataFrame:
         "amenities",
         F.when(F.col("amenities").isNotNull(), F.col("n_amenities")).alias("n_amenities"),
     )
+
+
+def free_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive free nights of each listing that are long enough to book."""
+    return days.free_stays(table(spark, tables_dir, "calendar"), table(spark, tables_dir, "listings"))
+
+
+def availability_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each booking and release of a listing night seen between two scrapes."""
+    return days.availability_changes(table(spark, tables_dir, "calendar"))
+
+
+def monthly_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays, guests and first-time guests per city and month, against a year before."""
+    return guests.monthly_stays(table(spark, tables_dir, "reviews"), table(spark, tables_dir, "listings"))
+
+
+def price_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A nightly price for every listing, learned from comparable ones."""
+    return pricing.price_suggestions(table(spark, tables_dir, "listings"))

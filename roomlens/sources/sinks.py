@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomlens.config import new_run_dir
+from roomlens.sources.tables import TSV_OPTIONS
 
 def _ordered(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     if keys:
@@ -40,7 +42,7 @@ def write_tsv(
     out = df
     if partition_by or single_file:
         out = _ordered(df, list(partition_by), list(order_by))
-    writer = out.write.mode(mode).option("sep", "\t").option("header", True)
+    writer = out.write.mode(mode).options(**TSV_OPTIONS, emptyValue='""')
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -51,20 +53,24 @@ def write_term_scores(
     path: str,
     *,
     by: Sequence[str] = (),
+    together: Sequence[str] = (),
     order_by: Sequence[str] = ("rank",),
     mode: str = "errorifexists",
 ) -> None:
     """Write ``term<TAB>score`` lines in rank order, without header or quoting.
 
-    ``by`` names the target columns (listing id, neighbourhood): each target
-    gets its own folder with one file of its lines.
+    ``by`` names columns of few targets, such as neighbourhoods: each target gets
+    its own folder with one file of its lines.  ``together`` names those of many,
+    such as listings: a file then holds the lines of many targets one after
+    another, each in rank order.  Without either there is one file.
     """
+    keys = [*by, *together]
     lines = df.select(
-        *by,
+        *keys,
         *order_by,
         F.concat_ws("\t", F.col("term"), F.col("score").cast("string")).alias("value"),
     )
-    out = _ordered(lines, list(by), list(order_by)).drop(*order_by)
+    out = _ordered(lines, keys, list(order_by)).drop(*order_by, *together)
     writer = out.write.mode(mode)
     if by:
         writer = writer.partitionBy(*by)
@@ -74,3 +80,14 @@ def write_term_scores(
 def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
     """Write a table as Parquet."""
     df.write.mode(mode).parquet(path)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back.
+
+    Everything that uses the result then reads the stored rows instead of
+    computing them again, also after an executor is lost.
+    """
+    folder = new_run_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -4,9 +4,9 @@ import os
 
 import pytest
 
+from compare import differences
 from roomlens.plans import reference_sql, reference_sql_names
 from roomlens.plans.catalog import job
-from roomlens.plans.compare import differences
 
 # Jobs over the odd tables too: NULLs, repeated rows and repeated keys.
 ODD_TOO = {
@@ -22,6 +22,13 @@ ODD_TOO = {
     "calendar_snapshot_upsert",
     "requests_validate",
     "column_profile",
+    "exports_load",
+    "target_keywords",
+    "review_sentiment_terms",
+    "alternatives_by_neighbourhood",
+    "free_stays",
+    "availability_changes",
+    "monthly_stays",
 }
 
 
