@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomlens.llm import (
+    alignment,
     byte_bpe,
+    decontamination,
     fingerprints,
     lm_scoring,
     near_duplicates,
@@ -19,8 +23,9 @@ from roomlens.llm import (
     secret_scan,
     token_files,
     toxicity,
+    whitening,
 )
-from roomlens.llm.common import map_rows, tokenizer_file
+from roomlens.llm.common import map_rows, tokenizer_file, written
 from roomlens.sources.tables import read_table
 
 #: The end-of-document id and capacity of packed training sequences.
@@ -147,3 +152,63 @@ def document_lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = lm_scoring.score_documents(read_table(spark, tables_dir, "documents"), ~held_out)
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), *columns)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual the links between their tokens are."""
+    docs = read_table(spark, tables_dir, "documents")
+    files = (tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = alignment.align(docs, *files).withColumn("groups_sha256", digest).drop("groups")
+    return alignment.with_agreement(written(aligned, "token_alignment"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which benchmark items each document repeats for ten words or more."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        "found.n_hit",
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (F.col("found.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one row each.
+
+    Entries are put on a grid of whole numbers first, so that sums are exact.
+    """
+    on_grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024).cast("double") + 100_000)
+    finite = F.forall("embedding", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    embeddings = read_table(spark, tables_dir, "embeddings").where(finite)
+    embeddings = written(embeddings.select("vec_id", on_grid.alias("vector")), "embeddings")
+    model = whitening.fit(embeddings.select("vector"), components=8)
+    if model is None:
+        empty = "vec_id long, component int, n long, deviation long, whitened double, explained double"
+        return spark.createDataFrame([], empty + ", identity_error double")
+    explained = F.array(*(F.lit(float(e / model.trace)) for e in model.eigenvalues))
+    n, sums = model.n, model.sums.astype(np.int64)
+
+    @F.arrow_udf("long")
+    def deviation(vectors: pa.Array) -> pa.Array:
+        differences = n * whitening.rows_of(vectors, len(sums))[0].astype(np.int64) - sums
+        return pa.array((differences**2).sum(axis=1))
+
+    rows = embeddings.select(
+        "vec_id",
+        deviation("vector").alias("deviation"),
+        F.posexplode(whitening.whitened(F.col("vector"), model)).alias("at", "whitened"),
+    )
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).cast("int").alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "at").alias("explained"),
+        F.lit(whitening.identity_error(embeddings.select("vector"), model)).alias("identity_error"),
+    )
