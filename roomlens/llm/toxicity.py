@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomlens.llm.common import map_rows
+from roomlens.llm.common import map_rows, written
 
 #: Labelled texts that the classifier is fitted on, at most, and characters in all.
 SAMPLE_ROWS, SAMPLE_CHARACTERS = 4_000, 30_000_000
@@ -33,7 +33,7 @@ LENGTHS = (4, 5, 6)
 LEAST_TEXTS, LEAST_RATIO = 3, 1.5
 
 #: Words whose n-grams a worker keeps.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 
 
 def word_grams(word: str) -> set[str]:
@@ -135,15 +135,13 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, learn: Column) -> Toxicity
     without texts that exceed what is left of ``SAMPLE_CHARACTERS``.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
-    rows = (
-        docs.where(learn)
-        .select("doc_id", "text")
-        .join(known, "doc_id")
-        .select("text", "toxic", F.xxhash64("doc_id").alias("place"))
-        .orderBy("place")
-        .limit(SAMPLE_ROWS)
-        .toLocalIterator()
-    )
+    place = F.xxhash64("doc_id").alias("place")
+    # Ids are chosen first, so that only the texts of the sample leave their tasks.
+    usable = docs.where(learn)
+    chosen = usable.select("doc_id").join(known, "doc_id").select("doc_id", "toxic", place)
+    sample = written(chosen.orderBy("place", "toxic").limit(SAMPLE_ROWS).distinct(), "toxicity_sample")
+    # Sorting leaves the texts in several partitions, which arrive one by one.
+    rows = usable.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy("place").toLocalIterator()
     texts, toxic, size = [], [], 0
     for row in rows:
         if size + len(row.text or "") > SAMPLE_CHARACTERS:
