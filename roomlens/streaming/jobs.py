@@ -8,49 +8,58 @@ to completion with ``availableNow`` and return the result table.
 * ``ingest_reviews`` drops repeated review ids across the whole stream with
   Spark's streaming de-duplication (its state is checkpointed) and appends
   to a Parquet sink, whose commit log gives exactly-once output.
-* ``stream_host_income`` and ``stream_guest_leaderboard`` keep an aggregate
-  in the streaming state store and write a complete, idempotent version of
-  the result per micro-batch.
-* ``upsert_calendar_snapshot`` folds each micro-batch into the newest copies
-  of the snapshot buckets it touches; the fold is associative, so batches may
-  arrive in any order and split in any way.
+* ``stream_host_income``, ``stream_guest_leaderboard`` and
+  ``upsert_calendar_snapshot`` write the changes of each micro-batch, folded
+  within the batch, to a log.  What a batch writes grows with the batch and not
+  with the table.  The readers beside them fold the log into the current table;
+  batches may arrive in any order and split in any way.
 * ``answer_requests`` answers each micro-batch of requests once against the
   listings and calendar tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomlens.config import new_run_dir
 from roomlens.operators import recommend
-from roomlens.operators.calendar import SNAPSHOT_COLUMNS, fold_snapshot
+from roomlens.operators.calendar import fold_snapshot
 from roomlens.operators.cleaning import typed_listings, with_price
 from roomlens.operators.guests import NIGHTS_PER_STAY
-from roomlens.operators.hosts import BOOKED
+from roomlens.operators.hosts import listing_income
 from roomlens.operators.ranking import top_k
 from roomlens.sources.tables import read_table, table_path
+from roomlens.streaming.changes import read_changes, write_changes
 from roomlens.streaming.sources import stream_table
-from roomlens.streaming.versions import (
-    latest_bucket_paths,
-    read_bucketed_latest,
-    read_latest,
-    write_bucketed_version,
-    write_version,
-)
 
 SNAPSHOT_SCHEMA = (
     "listing_id bigint, date date, available string, price string, "
     "scraped_at timestamp, n_rows bigint"
 )
-# Hash buckets of the calendar snapshot; a micro-batch rewrites only the
-# buckets it touches.
-SNAPSHOT_BUCKETS = 64
-INCOME_SCHEMA = "city string, host_id bigint, host_name string, income bigint"
-LEADERBOARD_SCHEMA = (
-    "city string, rank int, reviewer_id bigint, reviewer_name string, nights bigint"
-)
+INCOME_SCHEMA = "city string, host_id bigint, income bigint"
+GUEST_SCHEMA = "city string, reviewer_id bigint, stays bigint, reviewer_name string"
+
+
+def _log_changes(
+    stream: DataFrame,
+    changes: Callable[[DataFrame], DataFrame],
+    fold: Callable[[DataFrame], DataFrame],
+    out: str,
+    checkpoint: str,
+    available_now: bool,
+):
+    """Write ``fold(changes(batch))`` of each micro-batch to the log in ``out``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_changes(fold(changes(batch)), out, batch_id, fold)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def _run(query) -> None:
@@ -77,126 +86,80 @@ def ingest_reviews(reviews: DataFrame, out: str, checkpoint: str, available_now:
     return writer.start(out)
 
 
+def _fold_guests(stays: DataFrame) -> DataFrame:
+    return stays.groupBy("city", "reviewer_id").agg(
+        F.sum("stays").alias("stays"), F.min("reviewer_name").alias("reviewer_name")
+    )
+
+
 def stream_guest_leaderboard(
-    reviews: DataFrame,
-    listings: DataFrame,
-    out: str,
-    checkpoint: str,
-    k: int = 3,
-    available_now: bool = True,
+    reviews: DataFrame, listings: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ):
-    """Keep the ``k`` guests with most nights per city current."""
+    """Log the stays of each guest per city, batch by batch."""
     cities = listings.select(F.col("id").alias("listing_id"), "city")
-    per_guest = (
-        reviews.join(cities, "listing_id")
-        .groupBy("city", "reviewer_id")
-        .agg(F.count("*").alias("stays"), F.min("reviewer_name").alias("reviewer_name"))
-    )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        nights = batch.withColumn("nights", F.col("stays") * F.lit(NIGHTS_PER_STAY))
-        board = top_k(nights, ["city"], [F.desc("nights"), F.asc("reviewer_id")], k)
-        write_version(
-            board.select("city", "rank", "reviewer_id", "reviewer_name", "nights"),
-            out,
-            batch_id,
+    def stays(batch: DataFrame) -> DataFrame:
+        return batch.join(cities, "listing_id").select(
+            "city", "reviewer_id", F.lit(1).cast("bigint").alias("stays"), "reviewer_name"
         )
 
-    writer = (
-        per_guest.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _log_changes(reviews, stays, _fold_guests, out, checkpoint, available_now)
+
+
+def guest_leaderboard(spark: SparkSession, out: str, k: int = 3) -> DataFrame:
+    """The ``k`` guests with most nights per city, as logged in ``out`` so far."""
+    guests = _fold_guests(read_changes(spark, out, GUEST_SCHEMA))
+    nights = guests.withColumn("nights", F.col("stays") * F.lit(NIGHTS_PER_STAY))
+    board = top_k(nights, ["city"], [F.desc("nights"), F.asc("reviewer_id")], k)
+    return board.select("city", "rank", "reviewer_id", "reviewer_name", "nights")
 
 
 # --------------------------------------------------------------------------
 # Calendar: host income and the current snapshot
 
 
+def _fold_income(income: DataFrame) -> DataFrame:
+    return income.groupBy("city", "host_id").agg(F.sum("income").alias("income"))
+
+
 def stream_host_income(
-    calendar: DataFrame,
-    listings: DataFrame,
-    out: str,
-    checkpoint: str,
-    available_now: bool = True,
+    calendar: DataFrame, listings: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ):
-    """Keep every host's calendar income per city current.
+    """Log what each host earns per city, batch by batch.
 
-    ``listings`` must carry whole-dollar prices.  Income accumulates per
-    ``(city, host_id)`` in the state store; host names come from the fixed
-    listings table when each version is written.
+    ``listings`` must carry whole-dollar prices.  Booked days are counted per
+    listing before they meet the listings.
     """
-    priced = listings.filter(F.col("price").isNotNull()).select(
-        F.col("id").alias("listing_id"), "city", "host_id", "price"
-    )
-    income = (
-        calendar.filter(F.col("available") == BOOKED)
-        .select("listing_id")
-        .join(priced, "listing_id")
-        .groupBy("city", "host_id")
-        .agg(F.sum(F.col("price").cast("bigint")).alias("income"))
-    )
-    names = listings.groupBy("city", "host_id").agg(F.min("host_name").alias("host_name"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # NULL city is a group of its own, so the names join null-safely.
-        same = batch["city"].eqNullSafe(names["city"]) & (batch["host_id"] == names["host_id"])
-        named = batch.join(names, same, "left").select(
-            batch["city"], batch["host_id"], names["host_name"], batch["income"]
-        )
-        write_version(named, out, batch_id)
+    def income(batch: DataFrame) -> DataFrame:
+        return listing_income(batch, listings).select("city", "host_id", "income")
 
-    writer = (
-        income.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
+    return _log_changes(calendar, income, _fold_income, out, checkpoint, available_now)
+
+
+def current_host_income(spark: SparkSession, out: str, listings: DataFrame) -> DataFrame:
+    """Every host's income per city, as logged in ``out`` so far, with its name in ``listings``."""
+    income = _fold_income(read_changes(spark, out, INCOME_SCHEMA))
+    names = listings.groupBy("city", "host_id").agg(F.min("host_name").alias("host_name"))
+    # NULL city is a group of its own, so the names join null-safely.
+    same = income["city"].eqNullSafe(names["city"]) & (income["host_id"] == names["host_id"])
+    return income.join(names, same, "left").select(
+        income["city"], income["host_id"], names["host_name"], income["income"]
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
 
 
-def upsert_calendar_snapshot(
-    calendar: DataFrame,
-    out: str,
-    checkpoint: str,
-    available_now: bool = True,
-    buckets: int = SNAPSHOT_BUCKETS,
-):
-    """Merge each micro-batch of calendar rows into the current snapshot.
-
-    The snapshot is split into ``buckets`` by a hash of the listing id.  A
-    micro-batch folds its rows with the newest copies of only the buckets it
-    touches and writes those as version ``batch id``; untouched buckets are
-    not rewritten.  A replayed batch reads the same older copies and writes
-    the same version, and the stream's checkpoint records which batches are
-    done, so a restart counts no row twice.
-    """
-    spark = calendar.sparkSession
-    bucket = F.pmod(F.xxhash64("listing_id"), F.lit(buckets)).cast("int")
+def upsert_calendar_snapshot(calendar: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Log the latest row of each listing and day, batch by batch."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("listing_id", "date", "available", "price", "scraped_at").withColumn(
-            "n_rows", F.lit(1).cast("bigint")
-        )
-        old = latest_bucket_paths(spark, out, before=batch_id)
-        if old:
-            # The touched buckets: at most ``buckets`` small integers.
-            touched = {r[0] for r in rows.select(bucket).distinct().collect()}
-            old = latest_bucket_paths(spark, out, touched, before=batch_id)
-        if old:
-            rows = rows.unionByName(
-                spark.read.schema(SNAPSHOT_SCHEMA).parquet(*old).select(*SNAPSHOT_COLUMNS)
-            )
-        write_bucketed_version(fold_snapshot(rows).withColumn("bucket", bucket), out, batch_id)
+    def rows(batch: DataFrame) -> DataFrame:
+        return batch.select("listing_id", "date", "available", "price", "scraped_at")
 
-    writer = calendar.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _log_changes(calendar, rows, fold_snapshot, out, checkpoint, available_now)
+
+
+def calendar_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """One current row per listing and day, as logged in ``out`` so far."""
+    return fold_snapshot(read_changes(spark, out, SNAPSHOT_SCHEMA))
 
 
 # --------------------------------------------------------------------------
@@ -276,7 +239,7 @@ def reviews_stream_guest_leaderboard(spark: SparkSession, tables_dir: str) -> Da
     reviews = stream_table(spark, table_path(tables_dir, "reviews"))
     listings = read_table(spark, tables_dir, "listings")
     _run(stream_guest_leaderboard(reviews, listings, f"{run}/board", f"{run}/checkpoint"))
-    return read_latest(spark, f"{run}/board", LEADERBOARD_SCHEMA)
+    return guest_leaderboard(spark, f"{run}/board")
 
 
 def calendar_stream_host_income(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,7 +248,7 @@ def calendar_stream_host_income(spark: SparkSession, tables_dir: str) -> DataFra
     calendar = stream_table(spark, table_path(tables_dir, "calendar"))
     listings = with_price(read_table(spark, tables_dir, "listings"))
     _run(stream_host_income(calendar, listings, f"{run}/income", f"{run}/checkpoint"))
-    return read_latest(spark, f"{run}/income", INCOME_SCHEMA)
+    return current_host_income(spark, f"{run}/income", listings)
 
 
 def calendar_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,7 +256,7 @@ def calendar_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "calendar_snapshot_upsert")
     calendar = stream_table(spark, table_path(tables_dir, "calendar"))
     _run(upsert_calendar_snapshot(calendar, f"{run}/snapshot", f"{run}/checkpoint"))
-    return read_bucketed_latest(spark, f"{run}/snapshot", SNAPSHOT_SCHEMA)
+    return calendar_snapshot(spark, f"{run}/snapshot")
 
 
 def requests_stream_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,7 @@ from roomlens.operators.cleaning import with_price
 from roomlens.operators.guests import review_facts, top_guests_by_nights
 from roomlens.operators.hosts import host_income
 from roomlens.sources.tables import read_table
-from roomlens.streaming import jobs
-from roomlens.streaming.versions import read_bucketed_latest, read_latest
+from roomlens.streaming import changes, jobs
 
 
 def _split_into_files(spark, df, folder, n=4):
@@ -53,7 +52,7 @@ def test_snapshot_upsert_in_batches_equals_batch_fold(spark, sf001, scratch):
     q.stop()
     q = jobs.upsert_calendar_snapshot(_stream(spark, source, calendar.schema), out, ck)
     q.awaitTermination()
-    got = read_bucketed_latest(spark, out, jobs.SNAPSHOT_SCHEMA)
+    got = jobs.calendar_snapshot(spark, out)
     assert _rows(got) == _rows(current_calendar(calendar))
 
 
@@ -64,7 +63,7 @@ def test_host_income_stream_equals_batch(spark, sf001, scratch):
     out, ck = os.path.join(scratch, "income"), os.path.join(scratch, "ck")
     q = jobs.stream_host_income(_stream(spark, source, calendar.schema), listings, out, ck)
     q.awaitTermination()
-    got = read_latest(spark, out, jobs.INCOME_SCHEMA)
+    got = jobs.current_host_income(spark, out, listings)
     assert _rows(got) == _rows(host_income(calendar, listings))
 
 
@@ -75,7 +74,7 @@ def test_guest_leaderboard_stream_equals_batch(spark, sf001, scratch):
     out, ck = os.path.join(scratch, "board"), os.path.join(scratch, "ck")
     q = jobs.stream_guest_leaderboard(_stream(spark, source, reviews.schema), listings, out, ck)
     q.awaitTermination()
-    got = read_latest(spark, out, jobs.LEADERBOARD_SCHEMA)
+    got = jobs.guest_leaderboard(spark, out)
     assert _rows(got) == _rows(top_guests_by_nights(review_facts(reviews, listings)))
 
 
@@ -97,21 +96,79 @@ def test_requests_answered_once_across_restarts(spark, sf001, scratch):
     assert _rows(got) == _rows(alternative_listings(requests, listings, calendar))
 
 
-def test_snapshot_batch_rewrites_only_touched_buckets(spark, sf001, scratch):
-    from roomlens.streaming.versions import version_path
-
+def test_a_batch_writes_its_own_rows_only(spark, sf001, scratch):
     calendar = read_table(spark, sf001, "calendar")
     first = os.path.join(scratch, "in")
     calendar.write.parquet(first)
     out, ck = os.path.join(scratch, "snap"), os.path.join(scratch, "ck")
-    jobs.upsert_calendar_snapshot(_stream(spark, first, calendar.schema), out, ck, buckets=16).awaitTermination()
+    jobs.upsert_calendar_snapshot(_stream(spark, first, calendar.schema), out, ck).awaitTermination()
     # A later file with rows of one listing only.
     one = calendar.filter(F.col("listing_id") == calendar.select(F.min("listing_id")).first()[0])
-    one.write.mode("append").parquet(first)
-    jobs.upsert_calendar_snapshot(_stream(spark, first, calendar.schema), out, ck, buckets=16).awaitTermination()
-    second = version_path(out, 1)
-    assert [d for d in os.listdir(second) if d.startswith("bucket=")] and len(
-        [d for d in os.listdir(second) if d.startswith("bucket=")]
-    ) == 1
-    got = read_bucketed_latest(spark, out, jobs.SNAPSHOT_SCHEMA)
-    assert _rows(got) == _rows(current_calendar(calendar.unionByName(one)))
+    one.coalesce(1).write.mode("append").parquet(first)
+    jobs.upsert_calendar_snapshot(_stream(spark, first, calendar.schema), out, ck).awaitTermination()
+    last = max(changes._committed(spark, out))[1]
+    written = spark.read.parquet(changes.changes_path(out, last, last))
+    assert written.count() == one.select("listing_id", "date").distinct().count() < calendar.count() / 20
+    assert _rows(jobs.calendar_snapshot(spark, out)) == _rows(current_calendar(calendar.unionByName(one)))
+
+
+def test_changes_are_merged_in_steps_and_replays_count_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(changes, "FAN", 2)
+    fold = lambda df: df.groupBy("k").agg(F.sum("n").alias("n"))
+    schema = "k bigint, n bigint"
+    assert fold(changes.read_changes(spark, scratch, schema)).count() == 0
+    for batch in [0, 1, 2, 2, 3, 4, 3, 4]:
+        rows = spark.createDataFrame([(batch % 2, 1), (7, batch)], schema)
+        changes.write_changes(fold(rows), scratch, batch, fold)
+    names = [folder.rsplit("=")[-1] for folder in changes.current_folders(spark, scratch)]
+    assert names == ["000000000004-000000000004", "000000000000-000000000003"]
+    assert _rows(fold(changes.read_changes(spark, scratch, schema))) == [(0, 3), (1, 2), (7, 10)]
+    # A folder whose write did not finish does not count.
+    os.remove(changes.changes_path(scratch, 4, 4) + "/" + changes.COMMITTED)
+    assert _rows(fold(changes.read_changes(spark, scratch, schema))) == [(0, 2), (1, 2), (7, 6)]
+
+
+def test_live_answers_follow_the_calendar_that_has_arrived(spark, scratch):
+    import datetime as dt
+
+    from roomlens.operators.cleaning import typed_listings
+
+    night, morning = dt.date(2017, 1, 1), dt.datetime(2016, 12, 1)
+    listings = typed_listings(
+        spark.createDataFrame(
+            [(i, f"l{i}", 1, "h", "c", "r", f"${100 - i}", None, "", "{TV}", 40.0, -74.0) for i in range(3)],
+            "id bigint, name string, host_id bigint, host_name string, city string, room_type string, "
+            "price string, reviews_per_month double, description string, amenities string, "
+            "latitude double, longitude double",
+        )
+    )
+    calendar_schema = "listing_id bigint, date date, available string, price string, scraped_at timestamp"
+    request_schema = (
+        "request_id bigint, anchor_id bigint, date date, price_percent int, max_km double, top_n int, "
+        "requested_at timestamp"
+    )
+    arrived, asked = scratch + "/calendar", scratch + "/requests"
+    spark.createDataFrame([], request_schema).write.parquet(asked)
+
+    def scrape(hour, flags):
+        rows = [(i, night, flag, None, morning + dt.timedelta(hours=hour)) for i, flag in flags.items()]
+        spark.createDataFrame(rows, calendar_schema).write.mode("append").parquet(arrived)
+
+    def ask(request):
+        rows = [(request, 0, night, 0, 1.0, 5, morning)]
+        spark.createDataFrame(rows, request_schema).write.mode("append").parquet(asked)
+        stream = spark.readStream.schema(request_schema).parquet(asked)
+        jobs.answer_requests(
+            stream, listings, None, scratch + "/answers", scratch + "/checkpoint",
+            calendar_path=arrived, calendar_schema=spark.createDataFrame([], calendar_schema).schema,
+        ).awaitTermination()
+        answers = jobs.read_answers(spark, scratch + "/answers")
+        return [r.listing_id for r in answers.where(F.col("request_id") == request).orderBy("rank").collect()]
+
+    assert ask(1) == []  # no calendar yet
+    scrape(0, {1: "f", 2: "t"})
+    assert ask(2) == [1]
+    scrape(1, {1: "t", 2: "f"})
+    assert ask(3) == [2]
+    assert ask(4) == [2]
+    assert jobs.read_answers(spark, scratch + "/answers").count() == 3
