@@ -8,28 +8,27 @@ occurrence.  The ids equal those of ``Tokenizer.encode`` on the whole text.
 
 from __future__ import annotations
 
-import codecs
+import json
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-from tokenizers import Tokenizer
+import tiktoken
 
-#: The split pattern of the byte-level pre-tokenizer.
-SPLIT = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
+from roomlens.llm.byte_bpe import PATTERN, parts
 
 #: Recently used pieces whose ids a worker keeps, about 200 bytes each; as many
 #: that were used before them are kept too.
-KEPT_PIECES = 700_000
+KEPT_PIECES = 100_000
+
+#: Characters of the longest piece that is kept.
+KEPT_LENGTH = 64
 
 #: Bytes of text encoded at once.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 
 def _byte_characters() -> str:
@@ -43,6 +42,20 @@ def _byte_characters() -> str:
     return "".join(chr(b) if b in visible else chr(next(hidden)) for b in range(256))
 
 
+def _ranks(path: str) -> tuple[dict[bytes, int], int]:
+    """The bytes and ids of a byte-level BPE file's tokens, and the size of its vocabulary."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    model, added = content["model"], {token["content"] for token in content["added_tokens"]}
+    vocabulary = model["vocab"]
+    merged = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"the ids in {path} do not follow the order of its merges")
+    byte = {character: value for value, character in enumerate(_byte_characters())}
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in added}
+    return ranks, len(vocabulary.keys() | added)
+
+
 class WordEncoder:
     """Encodes texts by a byte-level BPE file of the tokenizers library.
 
@@ -50,36 +63,27 @@ class WordEncoder:
     """
 
     def __init__(self, path: str) -> None:
-        tokenizer = Tokenizer.from_file(path)
-        self.vocabulary_size = tokenizer.get_vocab_size()
-        self._model = tokenizer.model
-        self._characters = _byte_characters()
-        #: Text between spaces, or one match -> its ids; first the recently used.
+        ranks, self.vocabulary_size = _ranks(path)
+        self._encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        #: Text between spaces -> its ids; first the recently used.
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of one text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._match, SPLIT.findall(text)))
-
-    def _match(self, match: str) -> bytes:
-        return self._recent.get(match) or self._look_up(match, self._tokenize)
+        return b"".join(array("I", self._encoding.encode_ordinary(part)).tobytes() for part in parts(text))
 
     def _piece(self, text: str) -> bytes:
-        return self._recent.get(text) or self._look_up(text, self.encode)
+        return self._recent.get(text) or self._look_up(text)
 
-    def _look_up(self, text: str, encode: Callable[[str], bytes]) -> bytes:
-        ids = self._older.get(text) or encode(text)
-        if "\n" not in text:
+    def _look_up(self, text: str) -> bytes:
+        ids = self._older.get(text) or array("I", self._encoding.encode_ordinary(text)).tobytes()
+        if len(text) <= KEPT_LENGTH:
             if len(self._recent) >= KEPT_PIECES:
                 self._older, self._recent = self._recent, {}
             self._recent[text] = ids
         return ids
 
-    def _tokenize(self, match: str) -> bytes:
-        visible = codecs.charmap_decode(match.encode(), "strict", self._characters)[0]
-        return array("I", [token.id for token in self._model.tokenize(visible)]).tobytes()
-
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start and end.
 
