@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomlens.functions import whole_dollars
 from roomlens.operators.hosts import host_income
 from roomlens.operators.ranking import top_k
 
@@ -160,3 +161,25 @@ def availability_changes(calendar: DataFrame) -> DataFrame:
             F.datediff("date", F.date_from_unix_date(F.col("_day").cast("int"))).alias("days_ahead"),
         )
     )
+
+
+def night_price_index(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """How asked prices of each city and night compare with the listings' usual prices.
+
+    Current nights of known listings with a price above 0 count, booked or free.
+    A listing's usual price is the median of its nights; ``price_index`` is the
+    median of price over usual price, so 1 means as usual.
+    """
+    nights = current_calendar(calendar).select("listing_id", "date", whole_dollars(F.col("price")).alias("price"))
+    cities = listings.select(F.col("id").alias("listing_id"), "city")
+    priced = nights.filter(F.col("price") > 0).join(cities, "listing_id")
+    usual = F.median("price").over(Window.partitionBy("listing_id"))
+    return (
+        priced.withColumn("ratio", F.col("price") / usual)
+        .groupBy("city", "date")
+        .agg(
+            F.count("*").alias("n_listings"),
+            F.median("price").alias("median_price"),
+            F.median("ratio").alias("price_index"),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomlens.operators import calendar as days
-from roomlens.operators import guests, hosts, market, pricing, profile
+from roomlens.operators import guests, hosts, market, networks, pricing, profile
 from roomlens.operators.calendar import current_calendar
 from roomlens.operators.calendar import top_hosts_by_snapshot_income as _snapshot_top
 from roomlens.plans.inputs import priced_listings, table
@@ -225,3 +225,13 @@ def monthly_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A nightly price for every listing, learned from comparable ones."""
     return pricing.price_suggestions(table(spark, tables_dir, "listings"))
+
+
+def night_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Asked prices per city and night against each listing's usual price."""
+    return days.night_price_index(table(spark, tables_dir, "calendar"), table(spark, tables_dir, "listings"))
+
+
+def host_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts that seem to let together, linked by listings with the same description."""
+    return networks.host_networks(table(spark, tables_dir, "listings"))
