@@ -19,10 +19,19 @@ from roomlens.sources.tables import read_table
 END, CAPACITY = 2, 1024
 
 
+def _private(docs: DataFrame) -> DataFrame:
+    """``docs`` with names of their own for all columns but ``doc_id`` and ``text``.
+
+    Columns that an operator adds can then not replace any of the input.
+    """
+    return docs.toDF(*(c if c in ("doc_id", "text") else f"_column_{i}" for i, c in enumerate(docs.columns)))
+
+
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    ledger = quality_rules.rule_ledger(docs)
-    return ledger.where(~quality_rules.rejected("v1")).select(*docs.columns)
+    own = _private(docs)
+    ledger = quality_rules.rule_ledger(own)
+    return ledger.where(~quality_rules.rejected("v1")).select(*own.columns).toDF(*docs.columns)
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +42,9 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     model = toxicity.fit_on_labels(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
     if not model.weights:
         return docs
-    return toxicity.with_score(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    own = _private(docs)
+    clean = toxicity.with_score(own, model).where("toxicity < 0.5")
+    return clean.select(*own.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,11 +55,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets cut out of their texts."""
-    found = secret_scan.find_secrets(docs)
+    own = _private(docs)
+    found = secret_scan.find_secrets(own)
     clean = found.withColumn("text", secret_scan.redacted(F.col("text"), F.col("secrets")))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+        n_chars = own.columns[docs.columns.index("n_chars")]
+        clean = clean.withColumn(n_chars, F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(*own.columns).toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
