@@ -23,13 +23,17 @@ from roomlens.llm.common import map_rows
 #: Labelled pages that the weights are learned from, at most.
 SAMPLE_PAGES = 500
 
+#: The rest of a tag up to its end.  Outside quotes it holds no "<", so that a tag
+#: that never ends is given up at the next one.
+REST = r"(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+"
+
 #: A comment, an element whose content is no markup, a tag, or text.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(script|style|textarea|title|noscript|iframe|template|svg|xmp|noembed)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>"
-    r"|[^<]+|<",
+    rf"|<(script|style|textarea|title|noscript|iframe|template|svg|xmp|noembed)\b{REST}>.*?(?:</\1\s*>|$)"
+    rf"|<(/?)([a-zA-Z][^\s/<>]*+)({REST})>"
+    r"|<[!?][^<>]*+>"
+    r"|[^<]++|<",
     re.DOTALL | re.IGNORECASE,
 )
 
