@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomlens.operators import calendar as days
-from roomlens.operators import guests, hosts, market, networks, pricing, profile
+from roomlens.operators import costays, guests, hosts, market, networks, pricing, profile
 from roomlens.operators.calendar import current_calendar
 from roomlens.operators.calendar import top_hosts_by_snapshot_income as _snapshot_top
 from roomlens.plans.inputs import priced_listings, table
@@ -235,3 +235,8 @@ def night_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def host_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hosts that seem to let together, linked by listings with the same description."""
     return networks.host_networks(table(spark, tables_dir, "listings"))
+
+
+def guests_also_stayed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten other listings that share most guests with each listing."""
+    return costays.guests_also_stayed(table(spark, tables_dir, "reviews"), table(spark, tables_dir, "listings"))

@@ -29,6 +29,9 @@ ODD_TOO = {
     "free_stays",
     "availability_changes",
     "monthly_stays",
+    "guests_also_stayed",
+    "rehousing_plan",
+    "similar_descriptions",
 }
 
 
