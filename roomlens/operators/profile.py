@@ -8,6 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Nested values as JSON that keeps NULL fields and whole microseconds.
+NESTED_AS_TEXT = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def _as_text(name: str, dtype: T.DataType) -> Column:
     """The stored value of a column as text; different values have different texts."""
@@ -21,7 +28,7 @@ def _as_text(name: str, dtype: T.DataType) -> Column:
     elif isinstance(dtype, T.BinaryType):
         col = F.hex(col)
     elif isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
-        col = F.to_json(col, {"ignoreNullFields": "false"})
+        col = F.to_json(col, NESTED_AS_TEXT)
     return col.cast("string")
 
 

@@ -506,6 +506,17 @@ def test_profile_of_odd_names_and_types(spark):
     assert got == {"a.b": 2, "at`once": 2}
 
 
+def test_column_profile_tells_nested_microseconds_apart(spark):
+    from roomlens.operators import profile
+
+    df = spark.range(3).selectExpr(
+        "array(timestamp_micros(id)) AS times", "struct(timestamp_micros(id), CAST(NULL AS int)) AS nested"
+    )
+    df = df.withColumn("local", F.array(F.expr("CAST(times[0] AS timestamp_ntz)")))
+    got = {r.column_name: r.n_distinct for r in profile.column_cardinality(df.unionAll(df)).collect()}
+    assert got == {"times": 3, "nested": 3, "local": 3}
+
+
 def test_host_summary_of_no_listings(spark):
     row = hosts.host_summary(spark.createDataFrame([], "host_id long")).first()
     assert tuple(row) == (0, None, None)
