@@ -133,12 +133,15 @@ def top_hosts_by_listings(listings: DataFrame, k: int = 3) -> DataFrame:
 def booked_calendar_days(
     calendar: DataFrame, listings: DataFrame, flag: str = BOOKED
 ) -> DataFrame:
-    """Every booked calendar row of a known listing, with host, city and price."""
+    """Every booked calendar row of a known listing, with host, city and price.
+
+    Listings are held and days stream by: sorting the days would take memory for all.
+    """
     days = calendar.filter(F.col("available") == flag).select(
         "listing_id", "date", "scraped_at"
     )
     known = listings.select(F.col("id").alias("listing_id"), "host_id", "city", "price")
-    return days.join(known, "listing_id")
+    return days.join(known.hint("shuffle_hash"), "listing_id")
 
 
 def booked_share_by_city(
