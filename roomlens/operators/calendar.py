@@ -132,22 +132,26 @@ def availability_changes(calendar: DataFrame) -> DataFrame:
 
     A night scraped without end would be one long time line, so scrapes are
     first compared within the day they were made on.  Only changes and the first
-    and last scrape of each such day go on to the comparison across days.
+    and last scrape of each such day go on to the comparison across days.  Rows are
+    dealt by that day once, for both the disagreements and the comparison within it.
     """
+    day = F.floor(F.unix_micros("scraped_at") / F.lit(86_400_000_000))
     seen = (
         calendar.filter(F.col("available").isin("t", "f"))
-        .groupBy("listing_id", "date", "scraped_at")
-        .agg(F.min("available").alias("available"))
-        .withColumn("_day", F.floor(F.unix_micros("scraped_at") / F.lit(86_400_000_000)))
+        .select("listing_id", "date", "scraped_at", (F.col("available") == "t").alias("booked"), day.alias("_day"))
+        .repartition("listing_id", "date", "_day")
+        .groupBy("listing_id", "date", "_day", "scraped_at")
+        .agg(F.min("booked").alias("booked"))
     )
-    scrape = F.struct("available", "scraped_at")
+    scrape = F.struct("booked", "scraped_at")
     within = Window.partitionBy("listing_id", "date", "_day").orderBy("scraped_at")
     across = Window.partitionBy("listing_id", "date").orderBy("scraped_at")
-    changed = F.col("_before.available") != F.col("available")
+    changed = F.col("_before.booked") != F.col("booked")
     kept = (
         seen.withColumn("_before", F.lag(scrape).over(within))
         .withColumn("_last", F.lead("scraped_at").over(within).isNull())
         .filter(F.col("_before").isNull() | F.col("_last") | changed)
+        .drop("_last", "_day")
     )
     return (
         kept.withColumn("_before", F.coalesce("_before", F.lag(scrape).over(across)))
@@ -157,8 +161,8 @@ def availability_changes(calendar: DataFrame) -> DataFrame:
             "date",
             F.col("scraped_at").alias("changed_at"),
             F.col("_before.scraped_at").alias("previous_at"),
-            F.when(F.col("available") == "t", "booked").otherwise("released").alias("change"),
-            F.datediff("date", F.date_from_unix_date(F.col("_day").cast("int"))).alias("days_ahead"),
+            F.when(F.col("booked"), "booked").otherwise("released").alias("change"),
+            F.datediff("date", F.date_from_unix_date(day.cast("int"))).alias("days_ahead"),
         )
     )
 
