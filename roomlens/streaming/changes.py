@@ -73,6 +73,17 @@ def write_changes(
         width *= FAN
 
 
+def read_current(
+    spark: SparkSession, root: str, schema: str, fold: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The fold of all changes so far; a single folder holds folded rows already."""
+    folders = current_folders(spark, root)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*folders)
+    return rows if len(folders) == 1 else fold(rows)
+
+
 def read_changes(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All changes so far, to be folded by the reader; none before the first batch."""
     folders = current_folders(spark, root)

@@ -32,7 +32,7 @@ from roomlens.operators.guests import NIGHTS_PER_STAY
 from roomlens.operators.hosts import listing_income
 from roomlens.operators.ranking import top_k
 from roomlens.sources.tables import read_table, table_path
-from roomlens.streaming.changes import read_changes, write_changes
+from roomlens.streaming.changes import read_changes, read_current, write_changes
 from roomlens.streaming.sources import stream_table
 
 SNAPSHOT_SCHEMA = (
@@ -42,6 +42,10 @@ SNAPSHOT_SCHEMA = (
 INCOME_SCHEMA = "city string, host_id bigint, income bigint"
 GUEST_SCHEMA = "city string, reviewer_id bigint, stays bigint, reviewer_name string"
 
+#: Calendar rows that a task folds, as long as there are at most so many tasks:
+#: Spark deals rows to more of them only after sorting them in memory.
+PART_ROWS, MOST_PARTS = 500_000, 200
+
 
 def _log_changes(
     stream: DataFrame,
@@ -148,18 +152,28 @@ def current_host_income(spark: SparkSession, out: str, listings: DataFrame) -> D
     )
 
 
+def _fold_days(rows: DataFrame) -> DataFrame:
+    """``fold_snapshot`` in parts of about ``PART_ROWS`` rows.
+
+    Folding needs memory for the rows of a task, and a task that reads a file may
+    have very many, as calendars compress well.
+    """
+    parts = min(MOST_PARTS, 1 + rows.count() // PART_ROWS)
+    return fold_snapshot(rows.repartition(parts, "listing_id", "date"))
+
+
 def upsert_calendar_snapshot(calendar: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Log the latest row of each listing and day, batch by batch."""
 
     def rows(batch: DataFrame) -> DataFrame:
         return batch.select("listing_id", "date", "available", "price", "scraped_at")
 
-    return _log_changes(calendar, rows, fold_snapshot, out, checkpoint, available_now)
+    return _log_changes(calendar, rows, _fold_days, out, checkpoint, available_now)
 
 
 def calendar_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """One current row per listing and day, as logged in ``out`` so far."""
-    return fold_snapshot(read_changes(spark, out, SNAPSHOT_SCHEMA))
+    return read_current(spark, out, SNAPSHOT_SCHEMA, _fold_days)
 
 
 # --------------------------------------------------------------------------
