@@ -204,10 +204,8 @@ def answer_requests(
     def answer(batch: DataFrame, batch_id: int) -> None:
         if calendar_path is not None:
             arrived = _arrived_rows(spark, calendar_path, calendar_schema)
-            days = arrived.join(batch.select("date").distinct(), "date", "left_semi")
-            current = fold_snapshot(
-                days.select("listing_id", "date", "available", "price", "scraped_at")
-            )
+            days = arrived.join(F.broadcast(batch.select("date").distinct()), "date", "left_semi")
+            current = recommend.latest_free(days)
             result = recommend.alternative_listings(batch, listings, current)
         else:
             result = recommend.alternative_listings(batch, listings, calendar)
