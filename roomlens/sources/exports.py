@@ -42,7 +42,7 @@ INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_export(table: DataFrame, path: str) -> None:
-    """Write a flat table as tab-separated text, one file per partition.
+    """Write a flat table as tab-separated text, one gzip file per partition.
 
     Timestamps are written with their offset from UTC, so that they name the same
     instant in every session; doubles with all digits they need.
@@ -52,7 +52,7 @@ def write_export(table: DataFrame, path: str) -> None:
         F.date_format(f"`{c}`", INSTANT).alias(c) if c in instants else F.col(f"`{c}`").cast("string")
         for c in table.columns
     ]
-    write_tsv(table.select(*texts), path, single_file=False)
+    write_tsv(table.select(*texts), path, single_file=False, compression="gzip")
 
 
 def load_export(spark: SparkSession, path: str, name: str) -> DataFrame:
