@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from roomlens.operators import costays
+from roomlens.operators import costays, similar
 from roomlens.operators.rehousing import rehousing_plan
 from roomlens.operators.similar import similar_descriptions
 
@@ -62,6 +62,14 @@ def test_similar_descriptions_equal_a_plain_cosine_however_few_terms_are_rare(sp
     assert len(got) == len(want) and set(got) == want
 
 
+def test_terms_of_every_description_are_not_looked_up_where_no_term_is_rare(spark):
+    texts = [f"the and of a{i % 20} b{i % 7}" for i in range(200)]
+    listings = spark.createDataFrame(list(enumerate(texts)), "id bigint, description string")
+    units = similar._units(listings, similar._texts(listings))
+    terms = similar._looked_up(spark.createDataFrame([(3,), (8,)], "text bigint"), units, 4, 5)
+    assert {(r.text, r.term) for r in terms.filter("wanted").collect()} == {(3, "a3"), (8, "a8")}
+
+
 def test_no_listing_is_given_twice_for_a_night(spark):
     flat, room = "Entire home/apt", "Private room"
     listings = [(1, flat, 100, ["tv", "wifi"]), (2, flat, 50, ["tv", "wifi"]), (3, flat, 50, ["tv"]), (4, flat, 50, None)]
