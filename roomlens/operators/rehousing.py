@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomlens.operators.ranking import top_n_by_column
-from roomlens.operators.recommend import FREE, best_qualifying_pairs, free_listing_days
+from roomlens.operators.recommend import FREE, best_qualifying_pairs, free_days
 
 
 def _first_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +45,7 @@ def rehousing_plan(requests: DataFrame, listings: DataFrame, calendar: DataFrame
     types = listings.select(F.col("id").alias("anchor_id"), F.col("room_type").alias("_type"))
     queue = Window.partitionBy("date", "_type").orderBy("requested_at", "request_id")
     placed = requests.join(types, "anchor_id").withColumn("turn", F.row_number().over(queue)).drop("_type")
-    free = free_listing_days(calendar, requests, flag)
+    free = free_days(calendar, requests, flag)
     pairs = best_qualifying_pairs(placed, listings, free, "turn").select(
         "date",
         "a_room_type",
